@@ -7,14 +7,16 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted field (with "" as an escaped quote) or a run of non-commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its leading comma: a double-quoted field (with "" as an
+# escaped quote) or a run of non-commas. Lines get a comma prepended, so every
+# field, the first and empty ones included, follows exactly one comma.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 # A plain decimal number, optionally signed.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # A written calendar date (yyyy-MM-dd or yyyy/M/d), then an optional time and offset.
-_SENSOR_TIME = (
+SENSOR_TIME_PATTERN = (
     r"^([0-9]{4})(?:-([0-9]{2})-([0-9]{2})|/([0-9]{1,2})/([0-9]{1,2}))"
     r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
@@ -28,7 +30,7 @@ def nan_to_null(col: Column) -> Column:
 
 def csv_fields(text: Column) -> Column:
     """Split one CSV line into its fields, honouring double quotes."""
-    raw = F.regexp_extract_all(text, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda x: F.when(
@@ -46,7 +48,7 @@ def strip_carriage_return(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A plain decimal number as a double; anything else (NaN, 12d, '-', empty) is null."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
 def parse_sensor_day(text: Column) -> Column:
@@ -56,15 +58,15 @@ def parse_sensor_day(text: Column) -> Column:
     and an offset. Impossible dates such as 2026-02-30 give null.
     """
     t = F.trim(text)
-    ok = t.rlike(_SENSOR_TIME)
-    year = F.regexp_extract(t, _SENSOR_TIME, 1)
+    ok = t.rlike(SENSOR_TIME_PATTERN)
+    year = F.regexp_extract(t, SENSOR_TIME_PATTERN, 1)
     month = F.coalesce(
-        F.nullif(F.regexp_extract(t, _SENSOR_TIME, 2), F.lit("")),
-        F.regexp_extract(t, _SENSOR_TIME, 4),
+        F.nullif(F.regexp_extract(t, SENSOR_TIME_PATTERN, 2), F.lit("")),
+        F.regexp_extract(t, SENSOR_TIME_PATTERN, 4),
     )
     day = F.coalesce(
-        F.nullif(F.regexp_extract(t, _SENSOR_TIME, 3), F.lit("")),
-        F.regexp_extract(t, _SENSOR_TIME, 5),
+        F.nullif(F.regexp_extract(t, SENSOR_TIME_PATTERN, 3), F.lit("")),
+        F.regexp_extract(t, SENSOR_TIME_PATTERN, 5),
     )
     iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     return F.when(ok, iso.try_cast("date"))
