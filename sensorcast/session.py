@@ -41,6 +41,17 @@ def work_dir(spark: SparkSession) -> str:
     return chosen
 
 
+def local_path(uri: str) -> str | None:
+    """The local file-system path of ``uri``, or None when it names a remote store."""
+    if uri.startswith("file://"):
+        return uri[len("file://") :]
+    if uri.startswith("file:"):
+        return uri[len("file:") :]
+    if "://" in uri:
+        return None
+    return uri
+
+
 def source_folder(spark: SparkSession, source: str, purpose: str) -> str:
     """A folder under the working folder that belongs to one source and purpose.
 

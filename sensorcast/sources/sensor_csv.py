@@ -159,7 +159,7 @@ _UNQUOTE_SQL = (
 )
 
 # Reference SQL (DuckDB) for the sensor-file jobs.
-_SENSOR_BASE_SQL = f"""
+SENSOR_BASE_SQL = f"""
 lines AS (SELECT line_id, path, line_no, replace(text, '�', '') AS t FROM sensor_lines),
 hdr AS (
     SELECT path, list_transform(regexp_extract_all(',' || t, '{CSV_FIELD_PATTERN}', 1),
@@ -204,10 +204,10 @@ labels AS (
     WHERE c.reason IS NULL GROUP BY s.city, s.station_id, c.date)
 """
 
-SENSOR_DAILY_LABELS_SQL = f"WITH {_SENSOR_BASE_SQL} SELECT * FROM labels"
+SENSOR_DAILY_LABELS_SQL = f"WITH {SENSOR_BASE_SQL} SELECT * FROM labels"
 
 SENSOR_FILE_STATUS_SQL = f"""
-WITH {_SENSOR_BASE_SQL},
+WITH {SENSOR_BASE_SQL},
 days AS (SELECT station_id, count(*) AS n FROM labels GROUP BY station_id)
 SELECT src.station_id, status,
     CASE WHEN status = 'ok' THEN fields[ti + 1] END AS time_column,
@@ -217,6 +217,6 @@ FROM src LEFT JOIN days USING (station_id)
 """
 
 SENSOR_LINE_QUARANTINE_SQL = f"""
-WITH {_SENSOR_BASE_SQL}
+WITH {SENSOR_BASE_SQL}
 SELECT line_id, path, line_no, reason FROM classified WHERE reason IS NOT NULL
 """

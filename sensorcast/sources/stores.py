@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from sensorcast.functions.scalars import nan_to_null
 from sensorcast.operators.latest import latest_per_key
 from sensorcast.schemas import FEATURES, LABEL, ROW_KEY
-from sensorcast.session import read_table, source_folder
+from sensorcast.session import local_path, read_table, source_folder
 
 BATCH_ORDER = ["written_at", "batch_id"]
 
@@ -84,6 +84,7 @@ class FeatureTable:
     event_time: str = "date"
     schema: T.StructType | None = None
     base: list[str] = field(default_factory=list)
+    order: list[str] = field(default_factory=lambda: list(BATCH_ORDER))
 
     @property
     def location(self) -> str:
@@ -93,9 +94,6 @@ class FeatureTable:
     def row_key(self) -> list[str]:
         return list(self.primary_key) + ([self.event_time] if self.event_time not in self.primary_key else [])
 
-    def _spec_path(self) -> str:
-        return f"{self.location}/_spec.json"
-
     def ensure(self) -> FeatureTable:
         """Create the table's folder and record its spec, if not yet there."""
         spec = {
@@ -105,10 +103,12 @@ class FeatureTable:
             "event_time": self.event_time,
             "schema": self.schema.json() if self.schema is not None else None,
         }
-        if "://" not in self.location:
-            os.makedirs(self.location, exist_ok=True)
-            if not os.path.exists(self._spec_path()):
-                with open(self._spec_path(), "w", encoding="utf-8") as out:
+        folder = local_path(self.location)
+        if folder is not None:
+            os.makedirs(folder, exist_ok=True)
+            spec_file = os.path.join(folder, "_spec.json")
+            if not os.path.exists(spec_file):
+                with open(spec_file, "w", encoding="utf-8") as out:
                     json.dump(spec, out)
         return self
 
@@ -117,7 +117,8 @@ class FeatureTable:
 
     def _appended(self) -> DataFrame | None:
         path = self._batches_path()
-        if "://" not in path and not os.path.isdir(path):
+        folder = local_path(path)
+        if folder is not None and not os.path.isdir(folder):
             return None
         try:
             return self.spark.read.parquet(path)
@@ -149,6 +150,20 @@ class FeatureTable:
         latest = self.max_batch_id()
         return 0 if latest is None else int(latest) + 1
 
+    def batch_id_for(self, written_at: dt.datetime) -> int:
+        """The id of the batch written at ``written_at``: its existing id on a replay, else a new one."""
+        stored = self.stored()
+        if stored is None:
+            return 0
+        found = (
+            stored.where(F.col("written_at") == F.lit(written_at).cast("timestamp"))
+            .agg(F.max("batch_id"))
+            .first()[0]
+        )
+        if found is not None:
+            return int(found)
+        return self.next_batch_id()
+
     def upsert(self, batch: DataFrame, batch_id: int, written_at: dt.datetime) -> bool:
         """Append ``batch`` as batch ``batch_id``; an empty batch is skipped.
 
@@ -176,7 +191,14 @@ class FeatureTable:
             if self.schema is None:
                 raise ValueError(f"{self.name} v{self.version} holds no rows and has no schema")
             return self.spark.createDataFrame([], self.schema)
-        return current_rows(stored, self.row_key, values)
+        return self.resolve(stored, values)
+
+    def resolve(self, stored: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
+        keys = self.row_key
+        if values is None:
+            values = [c for c in stored.columns if c not in keys and c not in self.order and c not in BATCH_ORDER]
+        doubles = [f.name for f in stored.schema.fields if f.name in values and isinstance(f.dataType, T.DoubleType)]
+        return latest_per_key(_clean_doubles(stored, doubles), keys, self.order, values)
 
 
 def feature_table(
@@ -188,10 +210,12 @@ def feature_table(
     event_time: str = "date",
     schema: T.StructType | None = None,
     base: Sequence[str] = (),
+    order: Sequence[str] = BATCH_ORDER,
 ) -> FeatureTable:
     """Get or create the named, versioned table kept for ``source``."""
     root = source_folder(spark, source, "tables")
-    return FeatureTable(spark, root, name, version, list(primary_key), event_time, schema, list(base)).ensure()
+    table = FeatureTable(spark, root, name, version, list(primary_key), event_time, schema, list(base), list(order))
+    return table.ensure()
 
 
 _FEATURE_VALUES = ",\n    ".join(f"CASE WHEN isnan({f}) THEN NULL ELSE {f} END AS {f}" for f in FEATURES)
