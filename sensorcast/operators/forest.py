@@ -334,4 +334,5 @@ def score_grouped(
     right = forests.join(models.select(by, "features"), by, "inner").select(
         by, "tree", "feature", "threshold", "left", "right", "value", "features"
     )
-    return left.groupBy(by).cogroup(right.groupBy(by)).applyInPandas(score, schema)
+    scored = left.groupBy(by).cogroup(right.groupBy(by)).applyInPandas(score, schema)
+    return scored.withColumn("pm2_5_pred", F.nanvl("pm2_5_pred", F.lit(None).cast("double")))

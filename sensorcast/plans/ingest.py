@@ -136,16 +136,16 @@ def rollup_days(hours: DataFrame, stations: DataFrame) -> DataFrame:
 
 def daily_feature_rollup(spark: SparkSession, source: str) -> DataFrame:
     payloads = read_table(spark, source, "payloads")
-    hours = P.hourly_join(P.decode_hourly(payloads))
+    hours = P.pair_hours(P.hourly_rows(payloads))
     return rollup_days(hours, read_table(spark, source, "stations"))
 
 
 def backfill_features(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     """Daily version-2 feature rows: per station and day, the row of the newest run covering it."""
-    hours = P.hourly_join(P.decode_hourly(payloads))
+    hours = P.pair_hours(P.hourly_rows(payloads))
     days = rollup_days(hours, stations)
     run_times = (
-        P.first_valid_payload(payloads).groupBy("run_id").agg(F.max("fetched_at").alias("run_fetched_at"))
+        P.choose_first_valid(payloads).groupBy("run_id").agg(F.max("fetched_at").alias("run_fetched_at"))
     )
     ranked = days.join(run_times, "run_id", "inner")
     best = latest_per_key(ranked, ["station_id", "date"], ["run_fetched_at", "run_id"], ["city", *FEATURES])
@@ -197,7 +197,7 @@ def backfill(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -
     return BackfillResult(
         features=features,
         labels=labels,
-        rejects=P.payload_rejects(payloads),
+        rejects=P.reject_requests(payloads),
         label_sources=station_sources(stations, lines).select("station_id", "status", "time_column", "value_column"),
         feature_batch_id=feature_batch,
         label_batch_id=label_batch if wrote else None,
@@ -248,7 +248,7 @@ def weather_store_v1(spark: SparkSession, source: str) -> FeatureTable:
 
 def reading_rows(payloads: DataFrame) -> DataFrame:
     """Usable live readings keyed by station and written day, newest fetch first per key."""
-    readings = P.decode_current_reading(payloads).where(F.col("date").isNotNull())
+    readings = P.current_readings(payloads).where(F.col("date").isNotNull())
     return P.newest_fetch(readings, ["pm2_5"]).select("station_id", "date", "pm2_5", "fetched_at", "payload_id")
 
 
@@ -280,7 +280,7 @@ def daily_increment(spark: SparkSession, source: str, now: dt.datetime = DEFAULT
 
 def daily_rejects(payloads: DataFrame) -> DataFrame:
     """Current and daily responses that the daily run rejects, with the reason."""
-    return P.payload_rejects(payloads.where(F.col("feed").isin("current", "daily")))
+    return P.reject_requests(payloads.where(F.col("feed").isin("current", "daily")))
 
 
 # Reference SQL (DuckDB) for the ingest jobs, at the default clock.

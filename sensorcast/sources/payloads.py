@@ -8,13 +8,14 @@ live reading. Rows delivered twice share a ``payload_id`` and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorcast.functions.scalars import nan_to_null
 from sensorcast.operators.latest import first_per_key, latest_per_key
 from sensorcast.schemas import AIR_VARIABLES, DAILY_WEATHER_VARIABLES, HOURLY_VARIABLES, WEATHER_VARIABLES
+from sensorcast.session import read_table
 
 HOURLY_FEEDS = ["air", "wx"]
 FEED_VARIABLES = {"air": AIR_VARIABLES, "wx": WEATHER_VARIABLES}
@@ -55,12 +56,12 @@ def has_reading(body: Column) -> Column:
     return F.coalesce((current_status(body) == "ok") & reading.rlike(_NUMERIC_V), F.lit(False))
 
 
-def first_valid_payload(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
+def choose_first_valid(payloads: DataFrame, keep_body: bool = False) -> DataFrame:
     """Per run and hourly feed, the lowest attempt whose body carries hourly data.
 
     Ties on attempt go to the lowest ``payload_id``. ``reduced`` marks the
     single-variable fallback (attempt 3). Requests without a valid attempt are
-    left to :func:`payload_rejects`.
+    left to :func:`reject_requests`.
     """
     valid = distinct_payloads(payloads).where(F.col("feed").isin(HOURLY_FEEDS) & has_hourly(F.col("body")))
     values = ["station_id", "fetched_at"] + (["body"] if keep_body else [])
@@ -70,7 +71,7 @@ def first_valid_payload(payloads: DataFrame, keep_body: bool = False) -> DataFra
     return out.select(*cols, "reduced", *(["body"] if keep_body else []))
 
 
-def payload_rejects(payloads: DataFrame) -> DataFrame:
+def reject_requests(payloads: DataFrame) -> DataFrame:
     """Requests (run and feed) that yield nothing, with the reason and attempt count."""
     rows = distinct_payloads(payloads)
     body = F.col("body")
@@ -98,13 +99,13 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
     )
 
 
-def decode_hourly(payloads: DataFrame) -> DataFrame:
+def hourly_rows(payloads: DataFrame) -> DataFrame:
     """Chosen hourly responses as one row per position of ``hourly.time``.
 
     Each variable column holds the value at the same position of its array;
     JSON null, a shorter or absent array, or a variable of the other feed is null.
     """
-    chosen = first_valid_payload(payloads, keep_body=True)
+    chosen = choose_first_valid(payloads, keep_body=True)
     hourly = F.from_json(F.col("body"), _HOURLY)["hourly"]
     parsed = chosen.select("run_id", "feed", "station_id", hourly.alias("h"))
     empty = F.array().cast("array<string>")
@@ -135,7 +136,7 @@ def decode_hourly(payloads: DataFrame) -> DataFrame:
     )
 
 
-def hourly_join(hours: DataFrame) -> DataFrame:
+def pair_hours(hours: DataFrame) -> DataFrame:
     """Air hours paired with weather hours of the same run on equal local time.
 
     An hour present in one feed only is dropped; a repeated time keeps every pairing.
@@ -147,7 +148,7 @@ def hourly_join(hours: DataFrame) -> DataFrame:
     )
 
 
-def decode_current_reading(payloads: DataFrame) -> DataFrame:
+def current_readings(payloads: DataFrame) -> DataFrame:
     """Live readings: one dated PM2.5 value per usable current-feed response."""
     rows = distinct_payloads(payloads).where((F.col("feed") == "current") & has_reading(F.col("body")))
     stamp = F.get_json_object(F.col("body"), "$.data.time.s")
@@ -195,12 +196,46 @@ def newest_fetch(candidates: DataFrame, values: list[str]) -> DataFrame:
     return latest_per_key(candidates, ["station_id", "date"], ["fetched_at", "payload_id"], values)
 
 
-def decode_daily_weather(payloads: DataFrame) -> DataFrame:
+def daily_weather(payloads: DataFrame) -> DataFrame:
     """The version-1 weather table: four provider values per station and day, newest fetch winning."""
     best = newest_fetch(daily_weather_candidates(payloads).where(F.col("date").isNotNull()), DAILY_WEATHER_VARIABLES)
     return best.select("date", *DAILY_WEATHER_VARIABLES, "station_id")
 
 
+def _payloads(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "payloads")
+
+
+def first_valid_payload(spark: SparkSession, source: str) -> DataFrame:
+    """The attempt used for every hourly backfill request that has one."""
+    return choose_first_valid(_payloads(spark, source))
+
+
+def payload_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """Requests that yield nothing, quarantined with their reason."""
+    return reject_requests(_payloads(spark, source))
+
+
+def decode_hourly(spark: SparkSession, source: str) -> DataFrame:
+    """Chosen air and weather responses as one row per hour."""
+    return hourly_rows(_payloads(spark, source))
+
+
+def hourly_join(spark: SparkSession, source: str) -> DataFrame:
+    """Air and weather hours of each run paired on the local hour."""
+    return pair_hours(hourly_rows(_payloads(spark, source)))
+
+
+def decode_current_reading(spark: SparkSession, source: str) -> DataFrame:
+    """Live PM2.5 readings, one per usable current-feed response."""
+    return current_readings(_payloads(spark, source))
+
+
+def decode_daily_weather(spark: SparkSession, source: str) -> DataFrame:
+    """The version-1 daily weather rows, newest fetch winning per station and day."""
+    return daily_weather(_payloads(spark, source))
+
+
 # Reference SQL (DuckDB) for the payload decoders.
 DISTINCT_PAYLOADS_SQL = """
 SELECT * FROM payloads QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY fetched_at) = 1

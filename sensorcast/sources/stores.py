@@ -58,11 +58,13 @@ def current_labels(stored: DataFrame) -> DataFrame:
     return current_rows(stored, ROW_KEY, [LABEL])
 
 
-def read_current_features(spark: SparkSession, source: str) -> DataFrame:
+def current_feature_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Current contents of the landed feature store."""
     return current_features(read_table(spark, source, "weather_daily_store"))
 
 
-def read_current_labels(spark: SparkSession, source: str) -> DataFrame:
+def current_label_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Current contents of the landed label store."""
     return current_labels(read_table(spark, source, "pm25_daily_store"))
 
 

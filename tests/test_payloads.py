@@ -6,7 +6,6 @@ import os
 
 import pytest
 
-from sensorcast.session import read_table
 from sensorcast.sources import payloads as P
 from tests.compare import assert_same, duck
 
@@ -22,10 +21,10 @@ def source(request, data_root):
         (P.first_valid_payload, P.FIRST_VALID_PAYLOAD_SQL),
         (P.payload_rejects, P.PAYLOAD_REJECTS_SQL),
         (P.decode_hourly, P.DECODE_HOURLY_SQL),
-        (lambda p: P.hourly_join(P.decode_hourly(p)), P.HOURLY_JOIN_SQL),
+        (P.hourly_join, P.HOURLY_JOIN_SQL),
         (P.decode_current_reading, P.DECODE_CURRENT_READING_SQL),
         (P.decode_daily_weather, P.DECODE_DAILY_WEATHER_SQL),
     ],
 )
 def test_decoders_match_sql(spark, source, decoder, sql):
-    assert_same(decoder(read_table(spark, source, "payloads")), duck(source), sql)
+    assert_same(decoder(spark, source), duck(source), sql)

@@ -21,8 +21,8 @@ def source(request, data_root):
 
 def test_current_rows_match_sql(spark, source):
     con = duck(source)
-    assert_same(stores.read_current_features(spark, source), con, stores.CURRENT_FEATURE_ROWS_SQL)
-    assert_same(stores.read_current_labels(spark, source), con, stores.CURRENT_LABEL_ROWS_SQL)
+    assert_same(stores.current_feature_rows(spark, source), con, stores.CURRENT_FEATURE_ROWS_SQL)
+    assert_same(stores.current_label_rows(spark, source), con, stores.CURRENT_LABEL_ROWS_SQL)
 
 
 @pytest.mark.parametrize(
