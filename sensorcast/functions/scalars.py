@@ -17,7 +17,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # A written calendar date (yyyy-MM-dd or yyyy/M/d), then an optional time and offset.
 SENSOR_TIME_PATTERN = (
-    r"^([0-9]{4})(?:-([0-9]{2})-([0-9]{2})|/([0-9]{1,2})/([0-9]{1,2}))"
+    r"^([0-9]{4}(?:-[0-9]{2}-[0-9]{2}|/[0-9]{1,2}/[0-9]{1,2}))"
     r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
@@ -55,21 +55,13 @@ def parse_sensor_day(text: Column) -> Column:
     """Calendar day as written in a sensor time field; the offset is ignored.
 
     Accepts yyyy-MM-dd or yyyy/M/d, optionally followed by a time (space or T)
-    and an offset. Impossible dates such as 2026-02-30 give null.
+    and an offset. Impossible dates such as 2026-02-30 give null. One regular
+    expression both checks the whole field and captures its date part.
     """
-    t = F.trim(text)
-    ok = t.rlike(SENSOR_TIME_PATTERN)
-    year = F.regexp_extract(t, SENSOR_TIME_PATTERN, 1)
-    month = F.coalesce(
-        F.nullif(F.regexp_extract(t, SENSOR_TIME_PATTERN, 2), F.lit("")),
-        F.regexp_extract(t, SENSOR_TIME_PATTERN, 4),
-    )
-    day = F.coalesce(
-        F.nullif(F.regexp_extract(t, SENSOR_TIME_PATTERN, 3), F.lit("")),
-        F.regexp_extract(t, SENSOR_TIME_PATTERN, 5),
-    )
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(ok, iso.try_cast("date"))
+    written = F.regexp_extract(F.trim(text), SENSOR_TIME_PATTERN, 1)
+    parts = F.split(F.translate(written, "/", "-"), "-")
+    iso = F.concat_ws("-", F.get(parts, 0), F.lpad(F.get(parts, 1), 2, "0"), F.lpad(F.get(parts, 2), 2, "0"))
+    return F.when(written != "", iso.try_cast("date"))
 
 
 def parse_iso_date(text: Column) -> Column:

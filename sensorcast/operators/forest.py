@@ -243,6 +243,18 @@ def predict_forest(forest: Sequence[dict[str, np.ndarray]], X: np.ndarray) -> np
     return value[idx].mean(axis=0)
 
 
+def group_partitions(df: DataFrame) -> int:
+    """Partitions for a CPU-heavy grouped Python stage: at least two per core.
+
+    The groups are hash-partitioned explicitly, because adaptive execution
+    would otherwise merge the small shuffle into a few tasks and run every
+    station's fit in one Python worker.
+    """
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+
+
 def _sorted_group(pdf: pd.DataFrame) -> pd.DataFrame:
     order = [c for c in ("date", "city") if c in pdf.columns]
     return pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
@@ -279,7 +291,8 @@ def fit_grouped(
         )
 
     columns = [by, label, *features] + [c for c in ("date", "city") if c in train.columns]
-    return train.select(*columns).groupBy(by).applyInPandas(fit, TREE_SCHEMA)
+    rows = train.select(*columns)
+    return rows.repartition(group_partitions(rows), by).groupBy(by).applyInPandas(fit, TREE_SCHEMA)
 
 
 def score_grouped(
@@ -334,5 +347,8 @@ def score_grouped(
     right = forests.join(models.select(by, "features"), by, "inner").select(
         by, "tree", "feature", "threshold", "left", "right", "value", "features"
     )
+    parts = group_partitions(left)
+    left = left.repartition(parts, by)
+    right = right.repartition(parts, by)
     scored = left.groupBy(by).cogroup(right.groupBy(by)).applyInPandas(score, schema)
     return scored.withColumn("pm2_5_pred", F.nanvl("pm2_5_pred", F.lit(None).cast("double")))

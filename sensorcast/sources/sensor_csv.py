@@ -29,7 +29,7 @@ _WHITESPACE = " \t\r\n"
 
 
 def _without_replacement_chars(text: Column) -> Column:
-    return F.regexp_replace(text, "\ufffd", "")
+    return F.replace(text, F.lit("\ufffd"), F.lit(""))
 
 
 def _first_index(names: Column, aliases: list[str]) -> Column:
@@ -98,15 +98,30 @@ def classified_lines(stations: DataFrame, lines: DataFrame) -> DataFrame:
     )
     data = lines.where(F.col("line_no") > 0)
     joined = hot_key_join(data, usable_files, ["path"], salt_by="line_id")
-    text = _without_replacement_chars(F.col("text"))
-    fields = csv_fields(text)
-    parsed = joined.select(
+    # Split each line once; later projections only pick fields from the array.
+    split = joined.select(
         "line_id",
         "path",
         "line_no",
-        (F.trim(text, F.lit(_WHITESPACE)) == "").alias("_blank"),
-        parse_sensor_day(F.get(fields, F.col("time_index"))).alias("date"),
-        parse_decimal(F.get(fields, F.col("value_index"))).alias("pm2_5"),
+        "time_index",
+        "value_index",
+        _without_replacement_chars(F.col("text")).alias("_text"),
+    ).select("*", csv_fields(F.col("_text")).alias("_fields"))
+    picked = split.select(
+        "line_id",
+        "path",
+        "line_no",
+        (F.trim(F.col("_text"), F.lit(_WHITESPACE)) == "").alias("_blank"),
+        F.get(F.col("_fields"), F.col("time_index")).alias("_time"),
+        F.get(F.col("_fields"), F.col("value_index")).alias("_value"),
+    )
+    parsed = picked.select(
+        "line_id",
+        "path",
+        "line_no",
+        "_blank",
+        parse_sensor_day(F.col("_time")).alias("date"),
+        parse_decimal(F.col("_value")).alias("pm2_5"),
     )
     reason = (
         F.when(F.col("_blank"), "blank")
@@ -187,11 +202,11 @@ fields AS (SELECT line_id, path, line_no, blank, trim(f[ti + 1]) AS tf, trim(f[v
 typed AS (
     SELECT *,
         CASE WHEN regexp_matches(tf, '{SENSOR_TIME_PATTERN}') THEN TRY_CAST(
-            regexp_extract(tf, '{SENSOR_TIME_PATTERN}', 1) || '-' ||
-            lpad(coalesce(nullif(regexp_extract(tf, '{SENSOR_TIME_PATTERN}', 2), ''),
-                          regexp_extract(tf, '{SENSOR_TIME_PATTERN}', 4)), 2, '0') || '-' ||
-            lpad(coalesce(nullif(regexp_extract(tf, '{SENSOR_TIME_PATTERN}', 3), ''),
-                          regexp_extract(tf, '{SENSOR_TIME_PATTERN}', 5)), 2, '0') AS DATE) END AS date,
+            split_part(translate(regexp_extract(tf, '{SENSOR_TIME_PATTERN}', 1), '/', '-'), '-', 1) || '-' ||
+            lpad(split_part(translate(regexp_extract(tf, '{SENSOR_TIME_PATTERN}', 1), '/', '-'), '-', 2), 2, '0')
+            || '-' ||
+            lpad(split_part(translate(regexp_extract(tf, '{SENSOR_TIME_PATTERN}', 1), '/', '-'), '-', 3), 2, '0')
+            AS DATE) END AS date,
         CASE WHEN regexp_matches(vf, '{DECIMAL_PATTERN}') THEN TRY_CAST(vf AS DOUBLE) END AS pm2_5
     FROM fields),
 classified AS (
