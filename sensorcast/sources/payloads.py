@@ -20,15 +20,28 @@ from sensorcast.session import read_table
 HOURLY_FEEDS = ["air", "wx"]
 FEED_VARIABLES = {"air": AIR_VARIABLES, "wx": WEATHER_VARIABLES}
 
-_HOURLY = T.StructType([T.StructField("hourly", T.MapType(T.StringType(), T.ArrayType(T.StringType())))])
-_DAILY = T.StructType([T.StructField("daily", T.MapType(T.StringType(), T.ArrayType(T.StringType())))])
+def _series_schema(key: str, variables: list[str]) -> T.StructType:
+    """``{key: {time: [text], VAR: [number]}}``; numbers parse straight to doubles, other keys are skipped."""
+    fields = [T.StructField("time", T.ArrayType(T.StringType()))]
+    fields += [T.StructField(v, T.ArrayType(T.DoubleType())) for v in variables]
+    return T.StructType([T.StructField(key, T.StructType(fields))])
+
+
+_HOURLY = _series_schema("hourly", HOURLY_VARIABLES)
+_DAILY = _series_schema("daily", DAILY_WEATHER_VARIABLES)
 
 # A JSON number directly after the "v" key of the pm25 reading object.
 _NUMERIC_V = r'"v"\s*:\s*-?[0-9]'
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Rows delivered twice (same ``payload_id``) count once."""
+    """Rows delivered twice (same ``payload_id``) count once.
+
+    Copies are identical rows, so jobs that pick one row per request or per
+    day already count them once; this full de-duplication is kept for callers
+    that need every payload exactly once. It shuffles whole bodies, so the
+    decoders below avoid it and de-duplicate small extracted columns instead.
+    """
     return payloads.dropDuplicates(["payload_id"])
 
 
@@ -63,7 +76,8 @@ def choose_first_valid(payloads: DataFrame, keep_body: bool = False) -> DataFram
     single-variable fallback (attempt 3). Requests without a valid attempt are
     left to :func:`reject_requests`.
     """
-    valid = distinct_payloads(payloads).where(F.col("feed").isin(HOURLY_FEEDS) & has_hourly(F.col("body")))
+    # Copies share payload_id and are identical, so picking one row per request counts them once.
+    valid = payloads.where(F.col("feed").isin(HOURLY_FEEDS) & has_hourly(F.col("body")))
     values = ["station_id", "fetched_at"] + (["body"] if keep_body else [])
     chosen = first_per_key(valid, ["run_id", "feed"], ["attempt", "payload_id"], values)
     cols = ["run_id", "feed", "station_id", "attempt", "payload_id", "fetched_at"]
@@ -72,8 +86,11 @@ def choose_first_valid(payloads: DataFrame, keep_body: bool = False) -> DataFram
 
 
 def reject_requests(payloads: DataFrame) -> DataFrame:
-    """Requests (run and feed) that yield nothing, with the reason and attempt count."""
-    rows = distinct_payloads(payloads)
+    """Requests (run and feed) that yield nothing, with the reason and attempt count.
+
+    Every figure is a distinct count, a maximum or an any-of, so copies of a row count once.
+    """
+    rows = payloads
     body = F.col("body")
     usable = (
         F.when(F.col("feed").isin(HOURLY_FEEDS), has_hourly(body))
@@ -108,8 +125,9 @@ def hourly_rows(payloads: DataFrame) -> DataFrame:
     chosen = choose_first_valid(payloads, keep_body=True)
     hourly = F.from_json(F.col("body"), _HOURLY)["hourly"]
     parsed = chosen.select("run_id", "feed", "station_id", hourly.alias("h"))
-    empty = F.array().cast("array<string>")
-    series = [F.coalesce(F.col("h")["time"], empty)] + [F.coalesce(F.col("h")[v], empty) for v in HOURLY_VARIABLES]
+    no_text = F.array().cast("array<string>")
+    no_values = F.array().cast("array<double>")
+    series = [F.coalesce(F.col("h")["time"], no_text)] + [F.coalesce(F.col("h")[v], no_values) for v in HOURLY_VARIABLES]
     names = ["time"] + HOURLY_VARIABLES
     zipped = F.arrays_zip(*[s.alias(n) for s, n in zip(series, names)])
     exploded = parsed.select(
@@ -122,7 +140,7 @@ def hourly_rows(payloads: DataFrame) -> DataFrame:
     columns = {
         v: F.when(
             F.col("feed") == ("air" if v in AIR_VARIABLES else "wx"),
-            nan_to_null(F.col("z")[v].try_cast("double")),
+            nan_to_null(F.col("z")[v]),
         )
         for v in HOURLY_VARIABLES
     }
@@ -150,13 +168,13 @@ def pair_hours(hours: DataFrame) -> DataFrame:
 
 def current_readings(payloads: DataFrame) -> DataFrame:
     """Live readings: one dated PM2.5 value per usable current-feed response."""
-    rows = distinct_payloads(payloads).where((F.col("feed") == "current") & has_reading(F.col("body")))
+    rows = payloads.where((F.col("feed") == "current") & has_reading(F.col("body")))
     stamp = F.get_json_object(F.col("body"), "$.data.time.s")
     reading_time = F.when(
         stamp.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), stamp.try_cast("timestamp_ntz")
     )
     value = F.get_json_object(F.col("body"), "$.data.iaqi.pm25.v").try_cast("double")
-    return rows.select(
+    decoded = rows.select(
         "payload_id",
         "station_id",
         "api_id",
@@ -165,16 +183,24 @@ def current_readings(payloads: DataFrame) -> DataFrame:
         nan_to_null(value).alias("pm2_5"),
         "fetched_at",
     )
+    # Copies decode to identical small rows; de-duplicating here ships no bodies.
+    return decoded.dropDuplicates(["payload_id"])
 
 
 def daily_weather_candidates(payloads: DataFrame) -> DataFrame:
-    """Every day of every usable daily-feed response, with the fetch that produced it."""
-    rows = distinct_payloads(payloads).where((F.col("feed") == "daily") & has_daily(F.col("body")))
+    """Every day of every usable daily-feed response, with the fetch that produced it.
+
+    Copies of a response give identical candidates, which the newest-fetch choice counts once.
+    """
+    rows = payloads.where((F.col("feed") == "daily") & has_daily(F.col("body")))
     daily = F.from_json(F.col("body"), _DAILY)["daily"]
     parsed = rows.select("payload_id", "station_id", "fetched_at", daily.alias("d"))
-    empty = F.array().cast("array<string>")
-    names = ["time"] + DAILY_WEATHER_VARIABLES
-    zipped = F.arrays_zip(*[F.coalesce(F.col("d")[n], empty).alias(n) for n in names])
+    no_text = F.array().cast("array<string>")
+    no_values = F.array().cast("array<double>")
+    zipped = F.arrays_zip(
+        F.coalesce(F.col("d")["time"], no_text).alias("time"),
+        *[F.coalesce(F.col("d")[v], no_values).alias(v) for v in DAILY_WEATHER_VARIABLES],
+    )
     exploded = parsed.select(
         "payload_id",
         "station_id",
@@ -184,7 +210,7 @@ def daily_weather_candidates(payloads: DataFrame) -> DataFrame:
     ).where(F.col("pos") < F.col("_n"))
     return exploded.select(
         F.col("z")["time"].try_cast("date").alias("date"),
-        *[nan_to_null(F.col("z")[v].try_cast("double")).alias(v) for v in DAILY_WEATHER_VARIABLES],
+        *[nan_to_null(F.col("z")[v]).alias(v) for v in DAILY_WEATHER_VARIABLES],
         "station_id",
         "fetched_at",
         "payload_id",
@@ -284,18 +310,22 @@ JOIN ({FIRST_VALID_PAYLOAD_SQL}) c ON p.payload_id = c.payload_id
 """
 
 
+def _series_type_sql(variables: list[str]) -> str:
+    return "{" + ", ".join(['"time": ["VARCHAR"]'] + [f'"{v}": ["DOUBLE"]' for v in variables]) + "}"
+
+
 def _hourly_value_sql(v: str) -> str:
     feed = "air" if v in AIR_VARIABLES else "wx"
-    return (
-        f"CASE WHEN feed = '{feed}' THEN TRY_CAST(json_extract_string(h, '$.{v}[' || pos || ']') AS DOUBLE) END AS {v}"
-    )
+    return f"CASE WHEN feed = '{feed}' THEN h.{v}[pos + 1] END AS {v}"
 
 
 DECODE_HOURLY_SQL = f"""
-WITH c AS (SELECT run_id, feed, station_id, json_extract(body, '$.hourly') AS h FROM ({_CHOSEN_BODIES_SQL})),
-e AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(h, '$.time'), 0) AS BIGINT))) AS pos FROM c)
+WITH c AS (SELECT run_id, feed, station_id,
+              json_transform(json_extract(body, '$.hourly'), '{_series_type_sql(HOURLY_VARIABLES)}') AS h
+           FROM ({_CHOSEN_BODIES_SQL})),
+e AS (SELECT *, unnest(range(CAST(coalesce(len(h.time), 0) AS BIGINT))) AS pos FROM c)
 SELECT run_id, feed, station_id, CAST(pos AS INTEGER) AS pos,
-    TRY_CAST(json_extract_string(h, '$.time[' || pos || ']') AS TIMESTAMP) AS time,
+    TRY_CAST(h.time[pos + 1] AS TIMESTAMP) AS time,
     {", ".join(_hourly_value_sql(v) for v in HOURLY_VARIABLES)}
 FROM e
 """
@@ -318,12 +348,12 @@ FROM r
 
 DECODE_DAILY_WEATHER_SQL = f"""
 WITH p AS ({DISTINCT_PAYLOADS_SQL}),
-d AS (SELECT payload_id, station_id, fetched_at, json_extract(body, '$.daily') AS d
+d AS (SELECT payload_id, station_id, fetched_at,
+          json_transform(json_extract(body, '$.daily'), '{_series_type_sql(DAILY_WEATHER_VARIABLES)}') AS d
       FROM p WHERE feed = 'daily' AND {_HAS_DAILY_SQL}),
-e AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(d, '$.time'), 0) AS BIGINT))) AS pos FROM d),
-c AS (SELECT TRY_CAST(json_extract_string(d, '$.time[' || pos || ']') AS DATE) AS date,
-        {", ".join(f"TRY_CAST(json_extract_string(d, '$.{v}[' || pos || ']') AS DOUBLE) AS {v}"
-                   for v in DAILY_WEATHER_VARIABLES)},
+e AS (SELECT *, unnest(range(CAST(coalesce(len(d.time), 0) AS BIGINT))) AS pos FROM d),
+c AS (SELECT TRY_CAST(d.time[pos + 1] AS DATE) AS date,
+        {", ".join(f"d.{v}[pos + 1] AS {v}" for v in DAILY_WEATHER_VARIABLES)},
         station_id, fetched_at, payload_id FROM e)
 SELECT date, {", ".join(DAILY_WEATHER_VARIABLES)}, station_id FROM c WHERE date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY fetched_at DESC, payload_id DESC) = 1

@@ -167,24 +167,31 @@ class FeatureTable:
         return self.next_batch_id()
 
     def upsert(self, batch: DataFrame, batch_id: int, written_at: dt.datetime) -> bool:
-        """Append ``batch`` as batch ``batch_id``; an empty batch is skipped.
+        """Append ``batch`` as batch ``batch_id``; an empty batch writes nothing.
 
-        Returns whether anything was written. Writing the same batch id again
-        replaces that batch's folder with the same rows, so a replay is a no-op.
+        The batch is computed once, by the write itself: partitioning by batch
+        id means an empty batch creates no folder. Returns whether the batch
+        holds rows. Writing the same batch id again replaces that batch's
+        folder with the same rows, so a replay is a no-op.
         """
         self.ensure()
         rows = batch.withColumns(
             {"batch_id": F.lit(batch_id).cast("long"), "written_at": F.lit(written_at).cast("timestamp")}
         )
-        if rows.isEmpty():
-            return False
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self._batches_path())
         )
-        return True
+        return self.has_batch(batch_id)
+
+    def has_batch(self, batch_id: int) -> bool:
+        folder = local_path(f"{self._batches_path()}/batch_id={batch_id}")
+        if folder is not None:
+            return os.path.isdir(folder)
+        appended = self._appended()
+        return appended is not None and not appended.where(F.col("batch_id") == batch_id).isEmpty()
 
     def current(self, values: Sequence[str] | None = None) -> DataFrame:
         """Current contents: per row key the row of the newest batch."""
