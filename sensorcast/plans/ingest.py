@@ -283,6 +283,11 @@ def daily_rejects(payloads: DataFrame) -> DataFrame:
     return P.reject_requests(payloads.where(F.col("feed").isin("current", "daily")))
 
 
+def daily_run_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """The quarantine of a daily run: live-reading and daily-weather requests that yield nothing."""
+    return daily_rejects(read_table(spark, source, "payloads"))
+
+
 # Reference SQL (DuckDB) for the ingest jobs, at the default clock.
 _NOW_SQL = "TIMESTAMPTZ '2026-05-01 00:00:00+00'"
 _AS_OF_SQL = "DATE '2026-05-01'"

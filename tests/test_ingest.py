@@ -55,3 +55,9 @@ def test_writes_match_sql_and_replay_is_noop(spark, private_source, job, sql):
     before = rows_of_spark(first, first.columns)
     again = job(spark, private_source)
     assert rows_of_spark(again, again.columns) == before
+
+
+def test_daily_run_rejects_are_current_or_daily(spark, source):
+    out = ingest.daily_run_rejects(spark, source).collect()
+    assert {r.feed for r in out} <= {"current", "daily"}
+    assert {r.reason for r in out} <= {"status", "no_value", "no_daily"}

@@ -114,3 +114,11 @@ def test_window_edges(spark):
     assert sorted(r.days_from_as_of for r in window.collect()) == [-14, 0, 9]
     truth = M.truth_rows(spark.createDataFrame(labs, LABEL_STORE), as_of)
     assert [r.date for r in truth.collect()] == [as_of - dt.timedelta(days=14)]
+
+
+def test_forecast_report_flags(spark, source):
+    report = {r.station_id: r for r in M.forecast_report(spark, source).collect()}
+    assert report
+    for r in report.values():
+        assert r.missing_features == []
+        assert r.empty_window == (r.window_rows == 0)
