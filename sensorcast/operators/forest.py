@@ -94,7 +94,9 @@ def grow_trees(X: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[dict[st
         nodes = node_of[active]
         s = sample[active]
         keys = nodes[:, None] * n + ranks[s]
-        order = np.argsort(keys, axis=0, kind="stable")
+        # Ties share a value, and cuts fall only between different values, so the
+        # order among ties never changes a split.
+        order = np.argsort(keys, axis=0)
         sorted_nodes = nodes[order[:, 0]]
         starts_mask = np.empty(active.size, dtype=bool)
         starts_mask[0] = True

@@ -30,7 +30,6 @@ from sensorcast.plans.training import (
     MIN_TRAIN_ROWS,
     complete_frame,
     lag_frame,
-    station_whitelist,
 )
 from sensorcast.functions.scalars import train_cutoff
 from sensorcast.schemas import FEATURES, LABEL, LAG_COLUMNS, ROW_KEY
