@@ -481,14 +481,30 @@ def lag_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> bool:
-    """The comparison report as one CSV with the published headers, only when it has rows."""
+    """The comparison report as a CSV dataset with the published headers, only when it has rows.
+
+    Rows are range-sorted by station across the part files rather than gathered
+    into one task, so the write scales with the number of stations.
+    """
     if report.isEmpty():
         return False
     renamed = report.withColumnsRenamed(REPORT_HEADERS)
-    renamed.orderBy("station_id").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    renamed.orderBy("station_id").write.mode("overwrite").option("header", True).csv(path)
     return True
 
 
+def lag_report_skips(spark: SparkSession, source: str) -> DataFrame:
+    """Stations the comparison skips, and why: no baseline model, or fewer than 12 training rows."""
+    frame = _split_frame(spark, source)
+    base, _ = baseline_models(spark, source)
+    counts = frame.groupBy("station_id").agg(F.count_if(F.col("is_train")).alias("train_rows"))
+    joined = counts.join(base.select("station_id", F.lit(True).alias("_model")), "station_id", "left")
+    reason = F.when(F.col("_model").isNull(), "no_model").when(F.col("train_rows") < MIN_COMPARE_ROWS, "too_few_rows")
+    return joined.select("station_id", F.col("train_rows").cast("long"), reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
 def lag_vs_baseline_report(spark: SparkSession, source: str) -> DataFrame:
     """Compare baseline and lag forests per station and write the report CSV when it has rows."""
     report = lag_report(spark, source)

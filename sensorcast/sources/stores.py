@@ -68,6 +68,16 @@ def current_label_rows(spark: SparkSession, source: str) -> DataFrame:
     return current_labels(read_table(spark, source, "pm25_daily_store"))
 
 
+def union_batches(spark: SparkSession, frames: Sequence[DataFrame], schema: T.StructType) -> DataFrame:
+    """Union of batches by column name; no batches gives an empty table of ``schema``."""
+    if not frames:
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
+
+
 @dataclass
 class FeatureTable:
     """A named, versioned daily table: a landed base plus batches appended by jobs.

@@ -122,3 +122,29 @@ def test_forecast_report_flags(spark, source):
     for r in report.values():
         assert r.missing_features == []
         assert r.empty_window == (r.window_rows == 0)
+
+
+def test_absent_feature_list_loads_as_empty(spark):
+    store = M.ModelStore(spark, tempfile.mkdtemp(prefix="sensorcast-models-"))
+    index = spark.createDataFrame([("s1", "rf", None, False, 10)], "station_id string, variant string, features array<string>, uses_lag boolean, train_rows long")
+    trees = spark.createDataFrame([], "station_id string, tree int")
+    store.save("rf", trees, index)
+    loaded, _ = store.load("rf")
+    assert loaded.collect()[0].features == []
+
+
+def test_lag_report_skips_explain_every_uncompared_station(spark, source):
+    skips = {r.station_id: r.reason for r in M.lag_report_skips(spark, source).collect()}
+    compared = {r.station_id for r in M.lag_report(spark, source).collect()}
+    everyone = {r.station_id for r in training.training_set(spark, source).select("station_id").distinct().collect()}
+    assert compared | set(skips) == everyone
+    assert not compared & set(skips)
+
+
+def test_report_csv_has_the_published_headers(spark, source):
+    path = os.path.join(tempfile.mkdtemp(prefix="sensorcast-report-"), "report")
+    assert M.write_report(M.lag_report(spark, source), path)
+    back = spark.read.option("header", True).csv(path)
+    assert "delta80(MAE_lag-base)" in back.columns and "delta14(MAE_lag-base)" in back.columns
+    empty = M.lag_report(spark, source).limit(0)
+    assert not M.write_report(empty, path + "-empty")
