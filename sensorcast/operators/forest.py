@@ -106,8 +106,9 @@ def grow_trees(X: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[dict[st
         seg_end = np.r_[seg_start[1:], active.size]
         seg_node = sorted_nodes[seg_start]
 
-        w_s = weight[active][order]
-        yw_s = (weight[active] * y[s])[order]
+        w_a = weight[active]
+        w_s = w_a[order]
+        yw_s = (w_a * y[s])[order]
         cw = np.cumsum(w_s, axis=0)
         cy = np.cumsum(yw_s, axis=0)
         base_w = np.zeros((seg_start.size, p))
@@ -121,9 +122,10 @@ def grow_trees(X: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[dict[st
         rw = tot_w[seg_id, None] - lw
         ry = tot_y[seg_id, None] - ly
 
-        r_s = np.take_along_axis(ranks[s], order, axis=0)
+        # Sorted keys differ between neighbours of one node exactly when their values differ.
+        k_s = np.take_along_axis(keys, order, axis=0)
         valid = np.zeros((active.size, p), dtype=bool)
-        valid[:-1] = (seg_id[1:] == seg_id[:-1])[:, None] & (r_s[1:] != r_s[:-1])
+        valid[:-1] = (seg_id[1:] == seg_id[:-1])[:, None] & (k_s[1:] != k_s[:-1])
         with np.errstate(divide="ignore", invalid="ignore"):
             score = np.where(valid, ly * ly / lw + ry * ry / rw, -np.inf)
 

@@ -29,6 +29,7 @@ from sensorcast.plans.training import (
     MIN_LAG_ROWS,
     MIN_TRAIN_ROWS,
     complete_frame,
+    numeric_features,
     lag_frame,
 )
 from sensorcast.functions.scalars import train_cutoff
@@ -114,12 +115,13 @@ def fit_baseline(
 
     if frame is None:
         frame = chronological_split(complete_frame(spark, source, stations))
+    features = numeric_features(frame)
     train = _eligible(frame.where(F.col("is_train")), MIN_TRAIN_ROWS)
-    trees = fit_grouped(train, FEATURES, LABEL, TREES, SEED)
+    trees = fit_grouped(train, features, LABEL, TREES, SEED)
     store = model_store(spark, source, stations)
     trees.write.mode("overwrite").parquet(store.trees_path(BASELINE))
     saved = spark.read.parquet(store.trees_path(BASELINE))
-    _index(saved, BASELINE, FEATURES, False).write.mode("overwrite").parquet(store.index_path(BASELINE))
+    _index(saved, BASELINE, features, False).write.mode("overwrite").parquet(store.index_path(BASELINE))
     return store.load(BASELINE)
 
 
@@ -151,7 +153,9 @@ def fit_lagged(spark: SparkSession, source: str, stations: Sequence[str] | None
         base_index.select("station_id"), "station_id", "left_semi"
     )
     eligible = _eligible(lagged, MIN_LAG_ROWS).where(F.col("is_train"))
-    features = lag_features_for(spark, source, FEATURES)
+    saved = base_index.select(F.explode("features").alias("f")).distinct().collect()
+    baseline_features = [f for f in FEATURES if f in {r.f for r in saved}]
+    features = lag_features_for(spark, source, baseline_features)
     trees = fit_grouped(eligible, features, LABEL, TREES, SEED)
     store = model_store(spark, source, stations)
     trees.write.mode("overwrite").parquet(store.trees_path(LAGGED))

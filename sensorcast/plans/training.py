@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorcast.functions.scalars import train_cutoff
 from sensorcast.operators.joins import join_labels_features
@@ -30,6 +31,16 @@ MIN_COMPARE_ROWS = 12
 MIN_LAG_ROWS = 12
 
 
+def numeric_features(df: DataFrame, exclude: Sequence[str] = (LABEL,)) -> list[str]:
+    """Numeric columns in schema order, minus ``exclude`` and the row key; booleans are not numeric."""
+    skip = set(exclude) | set(ROW_KEY) | {"row_in_station", "is_train"}
+    return [
+        f.name
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.NumericType) and f.name not in skip
+    ]
+
+
 def station_whitelist(df: DataFrame, stations: Sequence[str] | None) -> DataFrame:
     """Keep the listed stations; an empty or absent list keeps all."""
     if not stations:

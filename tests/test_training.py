@@ -38,3 +38,15 @@ def test_current_rows_match_sql(spark, source):
 )
 def test_training_frames_match_sql(spark, source, job, sql):
     assert_same(job(spark, source), duck(source), sql)
+
+
+def test_numeric_features_follow_the_schema(spark):
+    from sensorcast.schemas import FEATURES
+
+    df = spark.createDataFrame(
+        [("C", "s", None, 1.0, True, 2, 3.0)],
+        "city string, station_id string, date date, pm2_5 double, flag boolean, n int, x double",
+    )
+    assert training.numeric_features(df) == ["n", "x"]
+    frame = training.complete_frame(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert training.numeric_features(frame) == FEATURES
