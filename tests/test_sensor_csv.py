@@ -69,3 +69,17 @@ def test_aliases_order_and_bad_bytes(spark):
     assert status == {"a": "ok", "b": "ok", "c": "failed", "d": "no_source"}
     reasons = sorted(r.reason for r in S.classified_lines(stations, lines).where("reason is not null").collect())
     assert reasons == ["bad_time", "bad_time", "bad_value", "bad_value", "blank"]
+
+
+def test_salting_a_hot_file_changes_no_label(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from sensorcast.session import read_table
+
+    source = os.path.join(data_root, "sf0.01")
+    stations = read_table(spark, source, "stations")
+    lines = read_table(spark, source, "sensor_lines")
+    plain = S.daily_labels(stations, lines)
+    salted = S.daily_labels(stations, lines, hot_rows=100)
+    rounded = [F.col(c) for c in ("city", "station_id", "date")] + [F.round("pm2_5", 9).alias("pm2_5")]
+    assert sorted(plain.select(*rounded).collect()) == sorted(salted.select(*rounded).collect())
