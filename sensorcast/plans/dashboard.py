@@ -39,6 +39,7 @@ def tag_horizon(rows: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def split_horizon(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each parsed prediction row tagged hindcast (before as_of) or forecast (from as_of on)."""
     tagged = tag_horizon(_rows(spark, source), as_of)
     return tagged.select("line_id", "station_id", "date", "phase", "pm2_5_pred", "pm2_5_true")
 
@@ -163,6 +164,7 @@ def chart_rows(rows: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def chart_series(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Plot rows of the earlier prediction files: hindcast and forecast series with bands."""
     return chart_rows(_rows(spark, source), as_of)
 
 
@@ -185,6 +187,7 @@ def format_figures(summary: DataFrame, stations: DataFrame, now: dt.datetime) ->
 def format_summary(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, now: dt.datetime = DEFAULT_NOW
 ) -> DataFrame:
+    """Dashboard figures as display text, one row per catalogued station."""
     stations = read_table(spark, source, "stations")
     return format_figures(station_dashboard_summary(spark, source, as_of), stations, now)
 

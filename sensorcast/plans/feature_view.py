@@ -58,6 +58,7 @@ def training_data(spark: SparkSession, view: str, stations: Sequence[str] | None
 
 
 def feature_view_rows(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> DataFrame:
+    """Complete rows served by the named feature view, for the whitelisted stations."""
     return training_data(spark, feature_view(spark, source), stations)
 
 

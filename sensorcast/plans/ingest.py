@@ -59,6 +59,7 @@ def past_days(labels: DataFrame, stations: DataFrame, now: dt.datetime) -> DataF
 
 
 def backfill_window(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Backfill length per station, from the latest label read from its sensor file."""
     stations = read_table(spark, source, "stations")
     labels = daily_labels(stations, read_table(spark, source, "sensor_lines"))
     return past_days(labels, stations, now)
@@ -112,6 +113,7 @@ def plan_requests(stations: DataFrame, windows: DataFrame, as_of: dt.date) -> Da
 def request_plan(
     spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
+    """The feed requests of a run for every station, with their fallback attempts."""
     stations = read_table(spark, source, "stations")
     windows = backfill_window(spark, source, now)
     return plan_requests(stations, windows, as_of)
@@ -135,6 +137,7 @@ def rollup_days(hours: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def daily_feature_rollup(spark: SparkSession, source: str) -> DataFrame:
+    """16 daily features per backfill run, station and local day."""
     payloads = read_table(spark, source, "payloads")
     hours = P.pair_hours(P.hourly_rows(payloads))
     return rollup_days(hours, read_table(spark, source, "stations"))
@@ -154,6 +157,7 @@ def backfill_features(payloads: DataFrame, stations: DataFrame) -> DataFrame:
 
 @dataclass
 class BackfillResult:
+    """What a backfill produced: both batches, its reject rows and the label-source status per station."""
     features: DataFrame
     labels: DataFrame
     rejects: DataFrame
@@ -163,11 +167,13 @@ class BackfillResult:
 
 
 def feature_store_v2(spark: SparkSession, source: str) -> FeatureTable:
+    """The version-2 feature table of ``source``: the landed store plus appended batches."""
     base = [f"{source.rstrip('/')}/weather_daily_store.parquet"]
     return feature_table(spark, source, "weather_daily_forecast", 2, ["city", "station_id"], "date", FEATURE_STORE, base)
 
 
 def label_store_v2(spark: SparkSession, source: str) -> FeatureTable:
+    """The version-2 label table of ``source``: the landed store plus appended batches."""
     base = [f"{source.rstrip('/')}/pm25_daily_store.parquet"]
     return feature_table(spark, source, "air_quality_daily", 2, ["city", "station_id"], "date", LABEL_STORE, base)
 
@@ -235,12 +241,14 @@ READING_ORDER = ["fetched_at", "payload_id"]
 
 
 def label_store_v1(spark: SparkSession, source: str) -> FeatureTable:
+    """The version-1 label table, resolved by the fetch time of each reading."""
     return feature_table(
         spark, source, "air_quality_daily", 1, ["station_id"], "date", LABELS_V1, order=READING_ORDER
     )
 
 
 def weather_store_v1(spark: SparkSession, source: str) -> FeatureTable:
+    """The version-1 daily weather table, resolved by the fetch time of each response."""
     return feature_table(
         spark, source, "weather_daily_forecast", 1, ["station_id"], "date", WEATHER_V1, order=READING_ORDER
     )
@@ -253,6 +261,7 @@ def reading_rows(payloads: DataFrame) -> DataFrame:
 
 
 def weather_rows(payloads: DataFrame) -> DataFrame:
+    """Daily weather rows keyed by station and day, newest fetch per key."""
     candidates = P.daily_weather_candidates(payloads).where(F.col("date").isNotNull())
     best = P.newest_fetch(candidates, DAILY_WEATHER_VARIABLES)
     return best.select("date", *DAILY_WEATHER_VARIABLES, "station_id", "fetched_at", "payload_id")

@@ -59,12 +59,15 @@ class ModelStore:
         self.root = root.rstrip("/")
 
     def trees_path(self, variant: str) -> str:
+        """Folder of the tree table of ``variant``."""
         return f"{self.root}/{variant}/trees"
 
     def index_path(self, variant: str) -> str:
+        """Folder of the model index of ``variant``."""
         return f"{self.root}/{variant}/index"
 
     def exists(self, variant: str) -> bool:
+        """Whether a complete model index of ``variant`` is stored."""
         path = local_path(self.index_path(variant))
         if path is not None:
             return os.path.exists(os.path.join(path, "_SUCCESS"))
@@ -75,6 +78,7 @@ class ModelStore:
             return False
 
     def save(self, variant: str, trees: DataFrame, index: DataFrame) -> None:
+        """Store the tree table and the model index of ``variant``."""
         trees.write.mode("overwrite").parquet(self.trees_path(variant))
         index.write.mode("overwrite").parquet(self.index_path(variant))
 
@@ -87,6 +91,7 @@ class ModelStore:
 
 
 def model_store(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> ModelStore:
+    """The model store of ``source`` (and of a station whitelist, when given)."""
     tag = "all" if not stations else hashlib.sha256(json.dumps(sorted(stations)).encode()).hexdigest()[:12]
     return ModelStore(spark, f"{source_folder(spark, source, 'models')}/{tag}")
 
@@ -165,6 +170,7 @@ def fit_lagged(spark: SparkSession, source: str, stations: Sequence[str] | None
 
 
 def lag_models(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stored lag forests of ``source``, fitted first if none are stored yet."""
     store = model_store(spark, source, stations)
     if store.exists(LAGGED):
         return store.load(LAGGED)
@@ -238,6 +244,7 @@ def training_status(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stations_with_model(spark: SparkSession, source: str) -> DataFrame:
+    """Per catalogued station, whether it has a baseline model and, if not, why."""
     return training_status(spark, source)
 
 
@@ -259,6 +266,7 @@ def current_window(features: DataFrame, as_of: dt.date, back: int = BACK_DAYS, a
 def scoring_window(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, back: int = BACK_DAYS, ahead: int = AHEAD_DAYS
 ) -> DataFrame:
+    """Current feature rows of the hindcast-plus-forecast window around as_of."""
     features = current_features(read_table(spark, source, "weather_daily_store"))
     return current_window(features, as_of, back, ahead)
 
@@ -270,6 +278,7 @@ def truth_rows(labels: DataFrame, as_of: dt.date, back: int = BACK_DAYS) -> Data
 
 
 def truth_window(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, back: int = BACK_DAYS) -> DataFrame:
+    """Observed daily PM2.5 of the hindcast days before as_of."""
     labels = current_labels(read_table(spark, source, "pm25_daily_store"))
     return truth_rows(labels, as_of, back)
 
@@ -357,6 +366,7 @@ def reconcile(index: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
 
 
 def reconciled(spark: SparkSession, source: str) -> DataFrame:
+    """Feature reconciliation of every stored model (baseline, and lag models when stored)."""
     stored = read_table(spark, source, "weather_daily_store").columns
     base, _ = baseline_models(spark, source)
     frames = [reconcile(base, stored)]
@@ -424,6 +434,7 @@ def backtest(frame: DataFrame, models: tuple[DataFrame, DataFrame], n_dates: int
 
 
 def backtest_station_models(spark: SparkSession, source: str) -> DataFrame:
+    """Stored baseline models scored on each station's last 20% of rows and last 14 dates."""
     out = backtest(_split_frame(spark, source), baseline_models(spark, source))
     return out.select(
         "station_id",

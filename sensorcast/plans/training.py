@@ -57,6 +57,7 @@ def joined_frame(labels: DataFrame, features: DataFrame, stations: Sequence[str]
 
 
 def complete_frame(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> DataFrame:
+    """Current labels joined to current features of ``source``, complete rows only."""
     labels = current_labels(read_table(spark, source, "pm25_daily_store"))
     features = current_features(read_table(spark, source, "weather_daily_store"))
     return joined_frame(labels, features, stations)
@@ -101,6 +102,7 @@ def eligibility(frame: DataFrame, lagged: DataFrame) -> DataFrame:
 
 
 def training_eligibility(spark: SparkSession, source: str) -> DataFrame:
+    """Per station, the row counts that decide training and comparison."""
     frame = complete_frame(spark, source)
     return eligibility(frame, add_row_lags(frame))
 
@@ -145,6 +147,7 @@ def coverage(labels: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def store_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Per station, the date range and day count of labels, features and their overlap."""
     labels = current_labels(read_table(spark, source, "pm25_daily_store"))
     features = current_features(read_table(spark, source, "weather_daily_store"))
     return coverage(labels, features)

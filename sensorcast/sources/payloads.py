@@ -60,6 +60,7 @@ def has_daily(body: Column) -> Column:
 
 
 def current_status(body: Column) -> Column:
+    """The ``status`` field of a current-feed body."""
     return F.get_json_object(body, "$.status")
 
 

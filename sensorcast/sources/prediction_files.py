@@ -76,6 +76,7 @@ def parse_predictions(lines: DataFrame) -> DataFrame:
 
 
 def parse_prediction_files(spark: SparkSession, source: str) -> DataFrame:
+    """Typed rows of the earlier prediction files of ``source``."""
     return parse_predictions(read_table(spark, source, "prediction_lines"))
 
 
@@ -108,6 +109,7 @@ def file_status(stations: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def prediction_file_status(spark: SparkSession, source: str) -> DataFrame:
+    """Per catalogued station, whether its prediction file is missing, unusable or ok."""
     return file_status(read_table(spark, source, "stations"), read_table(spark, source, "prediction_lines"))
 
 

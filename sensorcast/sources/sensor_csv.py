@@ -140,10 +140,12 @@ def daily_labels(stations: DataFrame, lines: DataFrame, hot_rows: int = HOT_KEY_
 
 
 def sensor_daily_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Daily PM2.5 labels per station read from the sensor files of ``source``."""
     return daily_labels(read_table(spark, source, "stations"), read_table(spark, source, "sensor_lines"))
 
 
 def sensor_file_status(spark: SparkSession, source: str) -> DataFrame:
+    """Per station, whether its label source is usable, with the columns chosen and label days."""
     stations = read_table(spark, source, "stations")
     lines = read_table(spark, source, "sensor_lines")
     sources = station_sources(stations, lines)
@@ -158,6 +160,7 @@ def sensor_file_status(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sensor_line_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Dropped data lines of usable sensor files, with the reason."""
     stations = read_table(spark, source, "stations")
     lines = read_table(spark, source, "sensor_lines")
     dropped = classified_lines(stations, lines).where(F.col("reason").isNotNull())

@@ -24,6 +24,7 @@ def registry(stations: DataFrame) -> DataFrame:
 
 
 def station_registry(spark: SparkSession, source: str) -> DataFrame:
+    """The station dimension of ``source``."""
     return registry(read_table(spark, source, "stations"))
 
 

@@ -100,10 +100,12 @@ class FeatureTable:
 
     @property
     def location(self) -> str:
+        """Folder of this table version."""
         return f"{self.root.rstrip('/')}/{self.name}_v{self.version}"
 
     @property
     def row_key(self) -> list[str]:
+        """Primary key plus event time: the key rows are resolved on."""
         return list(self.primary_key) + ([self.event_time] if self.event_time not in self.primary_key else [])
 
     def ensure(self) -> FeatureTable:
@@ -153,12 +155,14 @@ class FeatureTable:
         return out
 
     def max_batch_id(self) -> int | None:
+        """The highest stored batch id, or None for an empty table."""
         stored = self.stored()
         if stored is None:
             return None
         return stored.agg(F.max("batch_id")).first()[0]
 
     def next_batch_id(self) -> int:
+        """A batch id above every stored one."""
         latest = self.max_batch_id()
         return 0 if latest is None else int(latest) + 1
 
@@ -197,6 +201,7 @@ class FeatureTable:
         return self.has_batch(batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` holds rows."""
         folder = local_path(f"{self._batches_path()}/batch_id={batch_id}")
         if folder is not None:
             return os.path.isdir(folder)
@@ -213,6 +218,7 @@ class FeatureTable:
         return self.resolve(stored, values)
 
     def resolve(self, stored: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
+        """Per row key, the stored row that is newest by this table's order."""
         keys = self.row_key
         if values is None:
             values = [c for c in stored.columns if c not in keys and c not in self.order and c not in BATCH_ORDER]

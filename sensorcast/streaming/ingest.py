@@ -29,6 +29,7 @@ DAILY_FEEDS = ["current", "daily"]
 
 
 def stream_tables(spark: SparkSession, root: str) -> tuple[FeatureTable, FeatureTable]:
+    """The version-1 label and weather tables kept by a stream under ``root``."""
     labels = FeatureTable(spark, root, "air_quality_daily", 1, ["station_id"], "date", LABELS_V1, order=READING_ORDER)
     weather = FeatureTable(
         spark, root, "weather_daily_forecast", 1, ["station_id"], "date", WEATHER_V1, order=READING_ORDER
@@ -85,6 +86,7 @@ def stream_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Current version-1 daily weather table kept by the stream under ``root``."""
     _, weather = stream_tables(spark, root)
     return weather.current(["temperature_2m_mean", "precipitation_sum", "wind_speed_10m_max", "wind_direction_10m_dominant"])
 
