@@ -308,9 +308,10 @@ def score_grouped(
 ) -> DataFrame:
     """Predict every row with its station's forest, using the model's saved feature order.
 
-    ``models`` has one row per station with ``features`` (ordered names); the
-    list travels with the station's trees, so nothing per station passes
-    through the Spark driver. A row with a null in any of its model's features
+    ``models`` has one row per station with ``features`` (ordered names). The
+    list travels with the station's trees (stored on each tree row when the
+    forests carry it, else joined from ``models``), so nothing per station
+    passes through the Spark driver. A row with a null in any of its model's features
     gets a null prediction. Rows and trees meet in a cogroup by station, so
     each task holds one station's trees.
     """
@@ -348,9 +349,11 @@ def score_grouped(
         return out
 
     left = rows.select(*dict.fromkeys([*keys, by, *needed]))
-    right = forests.join(models.select(by, "features"), by, "inner").select(
-        by, "tree", "feature", "threshold", "left", "right", "value", "features"
-    )
+    tree_columns = [by, "tree", "feature", "threshold", "left", "right", "value"]
+    if "features" in forests.columns:
+        right = forests.select(*tree_columns, "features")
+    else:
+        right = forests.select(*tree_columns).join(models.select(by, "features"), by, "inner")
     parts = group_partitions(left)
     left = left.repartition(parts, by)
     right = right.repartition(parts, by)

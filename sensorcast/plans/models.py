@@ -101,6 +101,11 @@ def _eligible(rows: DataFrame, minimum: int) -> DataFrame:
     return counted.where(F.col("_k") >= minimum).drop("_k")
 
 
+def _with_features(trees: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Trees carrying their model's ordered feature list, so scoring needs no join to the index."""
+    return trees.withColumn("features", F.array(*[F.lit(f) for f in features]))
+
+
 def _index(trees: DataFrame, variant: str, features: Sequence[str], uses_lag: bool) -> DataFrame:
     per_station = trees.groupBy("station_id").agg(F.max("train_rows").alias("train_rows"))
     return per_station.select(
@@ -122,7 +127,7 @@ def fit_baseline(
         frame = chronological_split(complete_frame(spark, source, stations))
     features = numeric_features(frame)
     train = _eligible(frame.where(F.col("is_train")), MIN_TRAIN_ROWS)
-    trees = fit_grouped(train, features, LABEL, TREES, SEED)
+    trees = _with_features(fit_grouped(train, features, LABEL, TREES, SEED), features)
     store = model_store(spark, source, stations)
     trees.write.mode("overwrite").parquet(store.trees_path(BASELINE))
     saved = spark.read.parquet(store.trees_path(BASELINE))
@@ -161,7 +166,7 @@ def fit_lagged(spark: SparkSession, source: str, stations: Sequence[str] | None
     saved = base_index.select(F.explode("features").alias("f")).distinct().collect()
     baseline_features = [f for f in FEATURES if f in {r.f for r in saved}]
     features = lag_features_for(spark, source, baseline_features)
-    trees = fit_grouped(eligible, features, LABEL, TREES, SEED)
+    trees = _with_features(fit_grouped(eligible, features, LABEL, TREES, SEED), features)
     store = model_store(spark, source, stations)
     trees.write.mode("overwrite").parquet(store.trees_path(LAGGED))
     saved = spark.read.parquet(store.trees_path(LAGGED))

@@ -54,17 +54,21 @@ def ingest_stream(
     rejects_path = f"{root.rstrip('/')}/rejects"
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        rows = batch.where(F.col("feed").isin(DAILY_FEEDS))
-        written = dt.datetime.now(dt.timezone.utc)
-        labels.upsert(reading_rows(rows), epoch, written)
-        weather.upsert(weather_rows(rows), epoch, written)
-        rejected = reject_requests(rows).withColumn("batch_id", F.lit(epoch).cast("long"))
-        (
-            rejected.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(rejects_path)
-        )
+        # The micro-batch feeds three writes; keep it once instead of reading its files three times.
+        rows = batch.where(F.col("feed").isin(DAILY_FEEDS)).persist()
+        try:
+            written = dt.datetime.now(dt.timezone.utc)
+            labels.upsert(reading_rows(rows), epoch, written)
+            weather.upsert(weather_rows(rows), epoch, written)
+            rejected = reject_requests(rows).withColumn("batch_id", F.lit(epoch).cast("long"))
+            (
+                rejected.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(rejects_path)
+            )
+        finally:
+            rows.unpersist()
 
     reader = spark.readStream.schema(PAYLOADS).option("pathGlobFilter", file_pattern)
     if files_per_trigger:
