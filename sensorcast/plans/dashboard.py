@@ -113,13 +113,13 @@ def aqi_band_counts(spark: SparkSession, source: str) -> DataFrame:
 def summarize(stations: DataFrame, rows: DataFrame, as_of: dt.date) -> DataFrame:
     """mae over all rows with truth, next7_mean, and tmr, for every catalogued station."""
     ahead = rows.where(F.col("date") >= F.lit(as_of)).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("station_id").orderBy("date", "line_id"))
+        "_rank", F.row_number().over(Window.partitionBy("station_id").orderBy("date", "line_no"))
     )
     next7 = ahead.where(F.col("_rank") <= FORECAST_DAYS).groupBy("station_id").agg(
         F.avg("pm2_5_pred").alias("next7_mean")
     )
     tomorrow = first_per_key(
-        rows.where(F.col("date") == F.date_add(F.lit(as_of), 1)), ["station_id"], ["line_id"], ["pm2_5_pred"]
+        rows.where(F.col("date") == F.date_add(F.lit(as_of), 1)), ["station_id"], ["line_no"], ["pm2_5_pred"]
     ).select("station_id", F.col("pm2_5_pred").alias("tmr"))
     err = F.abs(F.col("pm2_5_true") - F.col("pm2_5_pred"))
     mae = rows.groupBy("station_id").agg(F.avg(err).alias("mae"))
@@ -145,7 +145,7 @@ def station_dashboard_summary(spark: SparkSession, source: str, as_of: dt.date =
 
 def chart_rows(rows: DataFrame, as_of: dt.date) -> DataFrame:
     """Long plot rows: hindcast and forecast series per station, with the band of each value."""
-    once = first_per_key(rows, ["station_id", "date"], ["line_id"], ["pm2_5_pred", "pm2_5_true"])
+    once = first_per_key(rows, ["station_id", "date"], ["line_no", "line_id"], ["pm2_5_pred", "pm2_5_true"])
     hind = once.where(F.col("date") <= F.date_sub(F.lit(as_of), 1)).withColumn(
         "_r", F.row_number().over(Window.partitionBy("station_id").orderBy(F.col("date").desc()))
     )
@@ -249,17 +249,17 @@ WITH {PREDICTION_BASE_SQL},
 own AS (SELECT p.* FROM parsed p JOIN stations s
         ON p.station_id = s.station_id AND p.path = 'outputs/' || s.station_id || '_predictions.csv'),
 m AS (SELECT station_id, avg(abs(pm2_5_true - pm2_5_pred)) AS mae FROM own GROUP BY station_id),
-a AS (SELECT station_id, pm2_5_pred, row_number() OVER (PARTITION BY station_id ORDER BY date, line_id) AS r
+a AS (SELECT station_id, pm2_5_pred, row_number() OVER (PARTITION BY station_id ORDER BY date, line_no) AS r
       FROM own WHERE date >= {_AS_OF_SQL}),
 n AS (SELECT station_id, avg(pm2_5_pred) AS next7_mean FROM a WHERE r <= 7 GROUP BY station_id),
-t AS (SELECT station_id, arg_min(pm2_5_pred, line_id) AS tmr FROM own WHERE date = {_AS_OF_SQL} + 1 GROUP BY station_id)
+t AS (SELECT station_id, arg_min(pm2_5_pred, line_no) AS tmr FROM own WHERE date = {_AS_OF_SQL} + 1 GROUP BY station_id)
 SELECT s.station_id, m.mae, n.next7_mean, t.tmr
 FROM stations s LEFT JOIN m USING (station_id) LEFT JOIN n USING (station_id) LEFT JOIN t USING (station_id)
 """
 
 CHART_SERIES_SQL = f"""
 WITH {PREDICTION_BASE_SQL},
-once AS (SELECT * FROM parsed QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY line_id) = 1),
+once AS (SELECT * FROM parsed QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY line_no, line_id) = 1),
 h AS (SELECT *, 'hindcast' AS phase FROM once WHERE date <= {_AS_OF_SQL} - 1
       QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY date DESC) <= 14),
 f AS (SELECT *, 'forecast' AS phase FROM once WHERE date >= {_AS_OF_SQL}

@@ -72,12 +72,13 @@ def classified_prediction_lines(lines: DataFrame) -> DataFrame:
 def parse_predictions(lines: DataFrame) -> DataFrame:
     """Typed prediction rows; files lacking date or pm2_5_pred and lines with bad dates are skipped."""
     kept = classified_prediction_lines(lines).where(F.col("kept"))
-    return kept.select("line_id", "path", "station_id", "date", "pm2_5_pred", "pm2_5_true")
+    return kept.select("line_id", "path", "station_id", "date", "pm2_5_pred", "pm2_5_true", "line_no")
 
 
 def parse_prediction_files(spark: SparkSession, source: str) -> DataFrame:
     """Typed rows of the earlier prediction files of ``source``."""
-    return parse_predictions(read_table(spark, source, "prediction_lines"))
+    rows = parse_predictions(read_table(spark, source, "prediction_lines"))
+    return rows.select("line_id", "path", "station_id", "date", "pm2_5_pred", "pm2_5_true")
 
 
 def file_status(stations: DataFrame, lines: DataFrame) -> DataFrame:

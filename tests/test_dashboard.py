@@ -101,3 +101,15 @@ def test_missing_tomorrow_reaches_further(spark):
     assert row.tmr is None
     assert row.next7_mean == pytest.approx((15 + 17 + 18 + 19 + 20 + 21 + 22) / 7)
     assert row.mae is None
+
+
+def test_line_order_follows_line_numbers_not_ids(spark):
+    # A file whose line ids run against its line numbers; repeated dates keep the lowest line number.
+    texts = ["date,pm2_5_pred", "2025-11-16,10", "2025-11-16,20", "2025-11-15,30"]
+    rows = [(100 - i, "outputs/st-a_predictions.csv", i, t) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, LINES)
+    parsed = PF.parse_predictions(lines)
+    out = [r for r in D.summarize(_one_station(spark), parsed, dt.date(2025, 11, 15)).collect() if r.station_id == "st-a"][0]
+    assert out.tmr == 10.0
+    chart = {(r.series, r.date): r.value for r in D.chart_rows(parsed, dt.date(2025, 11, 15)).collect()}
+    assert chart[("pred", dt.date(2025, 11, 16))] == 10.0
