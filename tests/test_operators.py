@@ -114,3 +114,18 @@ def test_restore_city_and_select_station(spark):
     assert select_station(restore_city(rows, labels), "s", "C").count() == 1
     assert select_station(restore_city(rows, labels), "S").count() == 0
     assert union_batches(spark, [], LABEL_STORE).count() == 0
+
+
+def test_utc_naive_keeps_the_instant_in_any_session_zone(spark):
+    from sensorcast.functions.scalars import utc_naive
+
+    stamp = dt.datetime(2025, 10, 31, 17, 0, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(stamp,)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Hong_Kong", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = df.select(utc_naive(F.col("ts")).alias("t")).collect()[0].t
+            assert got == dt.datetime(2025, 10, 31, 17, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
