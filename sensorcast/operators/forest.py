@@ -73,7 +73,7 @@ def grow_trees(X: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[dict[st
     """Grow one regression tree per row of ``counts`` (bootstrap weights of the rows of X)."""
     n, p = X.shape
     n_trees = counts.shape[0]
-    ranks = _dense_ranks(X)
+    ranks_t = np.ascontiguousarray(_dense_ranks(X).T)
     tree_of, sample = np.nonzero(counts)
     weight = counts[tree_of, sample]
 
@@ -93,11 +93,13 @@ def grow_trees(X: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[dict[st
     while active.size:
         nodes = node_of[active]
         s = sample[active]
-        keys = nodes[:, None] * n + ranks[s]
+        # Arrays are laid out feature by sample, so every sort and cumulative sum
+        # runs along contiguous memory.
+        keys = nodes[None, :] * n + ranks_t[:, s]
         # Ties share a value, and cuts fall only between different values, so the
         # order among ties never changes a split.
-        order = np.argsort(keys, axis=0)
-        sorted_nodes = nodes[order[:, 0]]
+        order = np.argsort(keys, axis=1)
+        sorted_nodes = nodes[order[0]]
         starts_mask = np.empty(active.size, dtype=bool)
         starts_mask[0] = True
         starts_mask[1:] = sorted_nodes[1:] != sorted_nodes[:-1]
@@ -107,46 +109,44 @@ def grow_trees(X: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[dict[st
         seg_node = sorted_nodes[seg_start]
 
         w_a = weight[active]
-        w_s = w_a[order]
-        yw_s = (w_a * y[s])[order]
-        cw = np.cumsum(w_s, axis=0)
-        cy = np.cumsum(yw_s, axis=0)
-        base_w = np.zeros((seg_start.size, p))
-        base_y = np.zeros((seg_start.size, p))
-        base_w[1:] = cw[seg_start[1:] - 1]
-        base_y[1:] = cy[seg_start[1:] - 1]
-        tot_w = cw[seg_end - 1, 0] - base_w[:, 0]
-        tot_y = cy[seg_end - 1, 0] - base_y[:, 0]
-        lw = cw - base_w[seg_id]
-        ly = cy - base_y[seg_id]
-        rw = tot_w[seg_id, None] - lw
-        ry = tot_y[seg_id, None] - ly
+        cw = np.cumsum(w_a[order], axis=1)
+        cy = np.cumsum((w_a * y[s])[order], axis=1)
+        base_w = np.zeros((p, seg_start.size))
+        base_y = np.zeros((p, seg_start.size))
+        base_w[:, 1:] = cw[:, seg_start[1:] - 1]
+        base_y[:, 1:] = cy[:, seg_start[1:] - 1]
+        tot_w = cw[0, seg_end - 1] - base_w[0]
+        tot_y = cy[0, seg_end - 1] - base_y[0]
+        lw = cw - base_w[:, seg_id]
+        ly = cy - base_y[:, seg_id]
+        rw = tot_w[seg_id][None, :] - lw
+        ry = tot_y[seg_id][None, :] - ly
 
         # Sorted keys differ between neighbours of one node exactly when their values differ.
-        k_s = np.take_along_axis(keys, order, axis=0)
-        valid = np.zeros((active.size, p), dtype=bool)
-        valid[:-1] = (seg_id[1:] == seg_id[:-1])[:, None] & (k_s[1:] != k_s[:-1])
+        k_s = np.take_along_axis(keys, order, axis=1)
+        valid = np.zeros((p, active.size), dtype=bool)
+        valid[:, :-1] = (seg_id[1:] == seg_id[:-1])[None, :] & (k_s[:, 1:] != k_s[:, :-1])
         with np.errstate(divide="ignore", invalid="ignore"):
             score = np.where(valid, ly * ly / lw + ry * ry / rw, -np.inf)
 
         # A node is split only when its labels differ and some split exists. Among
         # the best splits (equal up to rounding) the lowest feature, then the
         # lowest cut, wins.
-        y_sorted = y[s][order[:, 0]]
+        y_sorted = y[s][order[0]]
         pure = np.maximum.reduceat(y_sorted, seg_start) == np.minimum.reduceat(y_sorted, seg_start)
-        seg_best = np.maximum.reduceat(score.max(axis=1), seg_start)
+        seg_best = np.maximum.reduceat(score.max(axis=0), seg_start)
         splits = (~pure) & np.isfinite(seg_best)
         floor = seg_best - _TIE * np.abs(seg_best)
-        is_best = np.isfinite(score) & (score >= floor[seg_id][:, None]) & splits[seg_id][:, None]
-        col_has = np.logical_or.reduceat(is_best, seg_start, axis=0)
-        seg_feature = col_has.argmax(axis=1)
-        on_feature = is_best[np.arange(active.size), seg_feature[seg_id]]
+        is_best = np.isfinite(score) & (score >= floor[seg_id][None, :]) & splits[seg_id][None, :]
+        col_has = np.logical_or.reduceat(is_best, seg_start, axis=1)
+        seg_feature = col_has.argmax(axis=0)
+        on_feature = is_best[seg_feature[seg_id], np.arange(active.size)]
         hit = np.flatnonzero(on_feature)
         first_seg, first_at = np.unique(seg_id[hit], return_index=True)
         pos = hit[first_at]
         f_chosen = seg_feature[first_seg]
-        lo = X[s[order[pos, f_chosen]], f_chosen]
-        hi = X[s[order[pos + 1, f_chosen]], f_chosen]
+        lo = X[s[order[f_chosen, pos]], f_chosen]
+        hi = X[s[order[f_chosen, pos + 1]], f_chosen]
         cut = (lo + hi) / 2.0
         cut = np.where(cut >= hi, lo, cut)
 
@@ -170,8 +170,8 @@ def grow_trees(X: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[dict[st
         left = [left_all, np.full(2 * k, -1, dtype=np.int64)]
         right = [right_all, np.full(2 * k, -1, dtype=np.int64)]
         kid_values = np.empty(2 * k)
-        kid_values[0::2] = ly[pos, f_chosen] / lw[pos, f_chosen]
-        kid_values[1::2] = ry[pos, f_chosen] / rw[pos, f_chosen]
+        kid_values[0::2] = ly[f_chosen, pos] / lw[f_chosen, pos]
+        kid_values[1::2] = ry[f_chosen, pos] / rw[f_chosen, pos]
         value.append(kid_values)
         owner_all = np.concatenate(owner)
         owner = [owner_all, np.repeat(owner_all[parents], 2)]
