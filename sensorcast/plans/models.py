@@ -526,10 +526,15 @@ def lag_report_skips(spark: SparkSession, source: str) -> DataFrame:
 
 
 def lag_vs_baseline_report(spark: SparkSession, source: str) -> DataFrame:
-    """Compare baseline and lag forests per station and write the report CSV when it has rows."""
-    report = lag_report(spark, source)
-    saved = f"{source_folder(spark, source, 'reports')}/lag_report"
-    write_report(report, saved)
+    """Compare baseline and lag forests per station and write the report CSV when it has rows.
+
+    The report is computed once, into a parquet table; the CSV and the
+    returned rows are read from that table.
+    """
+    folder = source_folder(spark, source, "reports")
+    lag_report(spark, source).write.mode("overwrite").parquet(f"{folder}/lag_report_table")
+    report = spark.read.parquet(f"{folder}/lag_report_table")
+    write_report(report, f"{folder}/lag_report")
     return report
 
 
