@@ -67,9 +67,9 @@ def train_via_feature_view(spark: SparkSession, source: str, stations: Sequence[
     from sensorcast.plans.models import fit_baseline, holdout_summary
 
     frame = chronological_split(feature_view_rows(spark, source, stations))
-    if frame.isEmpty():
-        raise ValueError("the feature view has no complete rows: nothing to train")
     models = fit_baseline(spark, source, stations, frame)
+    if models[0].isEmpty() and frame.isEmpty():
+        raise ValueError("the feature view has no complete rows: nothing to train")
     out = holdout_summary(frame, models)
     return out.select(
         "station_id", F.col("rows").cast("long"), F.size("features").cast("int").alias("feats"), "mae"

@@ -214,9 +214,10 @@ def holdout_summary(frame: DataFrame, models: tuple[DataFrame, DataFrame]) -> Da
 def train_station_forests(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> DataFrame:
     """Fit one forest per station on its first 80% of rows and report the holdout error."""
     frame = _split_frame(spark, source, stations)
-    if frame.isEmpty():
-        raise ValueError("no joined label and feature rows: nothing to train")
     models = fit_baseline(spark, source, stations, frame)
+    # The stored index is small; the joined frame is checked only when no station trained.
+    if models[0].isEmpty() and frame.isEmpty():
+        raise ValueError("no joined label and feature rows: nothing to train")
     out = holdout_summary(frame, models)
     return out.select(
         "station_id", F.col("rows").cast("long"), F.size("features").cast("int").alias("feats"), "mae"

@@ -148,3 +148,12 @@ def test_report_csv_has_the_published_headers(spark, source):
     assert "delta80(MAE_lag-base)" in back.columns and "delta14(MAE_lag-base)" in back.columns
     empty = M.lag_report(spark, source).limit(0)
     assert not M.write_report(empty, path + "-empty")
+
+
+def test_an_empty_join_stops_training(spark):
+    features, labels = _store_rows(spark, 20)
+    folder = tempfile.mkdtemp(prefix="sensorcast-src-")
+    features.write.parquet(os.path.join(folder, "weather_daily_store.parquet"))
+    labels.where("false").write.parquet(os.path.join(folder, "pm25_daily_store.parquet"))
+    with pytest.raises(ValueError):
+        M.train_station_forests(spark, folder)
