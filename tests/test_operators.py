@@ -129,3 +129,53 @@ def test_utc_naive_keeps_the_instant_in_any_session_zone(spark):
             assert got == dt.datetime(2025, 10, 31, 17, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _python_day(text):
+    """The sensor time rule written plainly: a real date as yyyy-MM-dd or yyyy/M/d, then an optional time and offset."""
+    import re
+
+    t = text.strip(" ")
+    m = re.fullmatch(
+        r"([0-9]{4})(?:-([0-9]{2})-([0-9]{2})|/([0-9]{1,2})/([0-9]{1,2}))"
+        r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?",
+        t,
+    )
+    if not m:
+        return None
+    y, mo, d = int(m.group(1)), int(m.group(2) or m.group(4)), int(m.group(3) or m.group(5))
+    try:
+        return dt.date(y, mo, d)
+    except ValueError:
+        return None
+
+
+time_texts = st.builds(
+    lambda y, mo, d, sep, clock, zone: f"{y:04d}{sep[0]}{mo if sep == '/' else f'{mo:02d}'}{sep[0]}"
+    f"{d if sep == '/' else f'{d:02d}'}{clock}{zone}",
+    st.integers(min_value=1990, max_value=2030),
+    st.integers(min_value=0, max_value=13),
+    st.integers(min_value=0, max_value=32),
+    st.sampled_from(["-", "/"]),
+    st.sampled_from(["", " 04:00:00", "T04:00", " 4:00", "T23:59:59.5"]),
+    st.sampled_from(["", "+08:00", "Z", "-0300"]),
+) | st.text(alphabet="0123456789-/: T+", max_size=22)
+
+
+@settings(max_examples=10, deadline=None)
+@given(texts=st.lists(time_texts, min_size=1, max_size=30))
+def test_sensor_day_matches_the_plain_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.d for r in df.select(parse_sensor_day(F.col("t")).alias("d")).collect()]
+    assert got == [_python_day(t) for t in texts]
+
+
+@settings(max_examples=10, deadline=None)
+@given(texts=st.lists(st.text(alphabet="0123456789.-+ eNaIf", max_size=8), min_size=1, max_size=30))
+def test_decimal_parse_matches_the_plain_rule(spark, texts):
+    import re
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.x for r in df.select(parse_decimal(F.col("t")).alias("x")).collect()]
+    want = [float(t.strip(" ")) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t.strip(" ")) else None for t in texts]
+    assert got == want
