@@ -179,3 +179,19 @@ def test_decimal_parse_matches_the_plain_rule(spark, texts):
     got = [r.x for r in df.select(parse_decimal(F.col("t")).alias("x")).collect()]
     want = [float(t.strip(" ")) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t.strip(" ")) else None for t in texts]
     assert got == want
+
+
+plain_field = st.text(alphabet="ab 1.-", max_size=5)
+quoted_field = st.text(alphabet='ab ,"1', max_size=6).map(lambda v: '"' + v.replace('"', '""') + '"')
+csv_lines = st.lists(plain_field | quoted_field, min_size=1, max_size=6).map(",".join)
+
+
+@settings(max_examples=10, deadline=None)
+@given(lines=st.lists(csv_lines, min_size=1, max_size=20))
+def test_csv_fields_match_the_csv_module(spark, lines):
+    import csv
+
+    df = spark.createDataFrame([(t,) for t in lines], "t string")
+    got = [r.f for r in df.select(csv_fields(F.col("t")).alias("f")).collect()]
+    want = [next(csv.reader([t])) if t else [""] for t in lines]
+    assert got == want
