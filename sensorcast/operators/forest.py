@@ -14,7 +14,8 @@ Randomness comes only from (seed, station, tree number), and rows are sorted
 by date first, so partitioning or input order never changes a tree.
 
 Trees are kept as a table with one row per station and tree: parallel arrays
-of split feature, threshold, left child, right child and node value.
+of split feature, threshold, left child and node value. Children are created
+in pairs, so a node's right child is always the one after its left child.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ TREE_SCHEMA = T.StructType(
         T.StructField("feature", T.ArrayType(T.IntegerType())),
         T.StructField("threshold", T.ArrayType(T.DoubleType())),
         T.StructField("left", T.ArrayType(T.IntegerType())),
-        T.StructField("right", T.ArrayType(T.IntegerType())),
         T.StructField("value", T.ArrayType(T.DoubleType())),
         T.StructField("train_rows", T.LongType()),
     ]
@@ -189,7 +189,6 @@ def grow_trees(X: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[dict[st
     feat_all = np.concatenate(feat)
     thr_all = np.concatenate(thr)
     left_all = np.concatenate(left)
-    right_all = np.concatenate(right)
     value_all = np.concatenate(value)
     owner_all = np.concatenate(owner)
     by_tree = np.argsort(owner_all, kind="stable")
@@ -200,13 +199,11 @@ def grow_trees(X: np.ndarray, y: np.ndarray, counts: np.ndarray) -> list[dict[st
         ids = by_tree[bounds[t] : bounds[t + 1]]
         local[ids] = np.arange(ids.size)
         lft = left_all[ids]
-        rgt = right_all[ids]
         out.append(
             {
                 "feature": feat_all[ids].astype(np.int32),
                 "threshold": thr_all[ids],
                 "left": np.where(lft >= 0, local[np.maximum(lft, 0)], -1).astype(np.int32),
-                "right": np.where(rgt >= 0, local[np.maximum(rgt, 0)], -1).astype(np.int32),
                 "value": value_all[ids],
             }
         )
@@ -232,7 +229,7 @@ def predict_forest(forest: Sequence[dict[str, np.ndarray]], X: np.ndarray) -> np
     thr = np.concatenate([t["threshold"] for t in forest])
     value = np.concatenate([t["value"] for t in forest])
     left = np.concatenate([np.where(t["left"] >= 0, t["left"] + o, -1) for t, o in zip(forest, offsets)])
-    right = np.concatenate([np.where(t["right"] >= 0, t["right"] + o, -1) for t, o in zip(forest, offsets)])
+    right = np.where(left >= 0, left + 1, -1)
     m = X.shape[0]
     idx = np.repeat(offsets[:, None], m, axis=1)
     rows = np.arange(m)[None, :]
@@ -288,7 +285,6 @@ def fit_grouped(
                 "feature": [t["feature"] for t in forest],
                 "threshold": [t["threshold"] for t in forest],
                 "left": [t["left"] for t in forest],
-                "right": [t["right"] for t in forest],
                 "value": [t["value"] for t in forest],
                 "train_rows": np.int64(len(pdf)),
             }
@@ -335,7 +331,6 @@ def score_grouped(
                 "feature": np.asarray(r.feature, dtype=np.int64),
                 "threshold": np.asarray(r.threshold, dtype=np.float64),
                 "left": np.asarray(r.left, dtype=np.int64),
-                "right": np.asarray(r.right, dtype=np.int64),
                 "value": np.asarray(r.value, dtype=np.float64),
             }
             for r in right_pdf.itertuples()
@@ -349,7 +344,7 @@ def score_grouped(
         return out
 
     left = rows.select(*dict.fromkeys([*keys, by, *needed]))
-    tree_columns = [by, "tree", "feature", "threshold", "left", "right", "value"]
+    tree_columns = [by, "tree", "feature", "threshold", "left", "value"]
     if "features" in forests.columns:
         right = forests.select(*tree_columns, "features")
     else:
