@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,21 +23,26 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Folder for tables, models and checkpoints that later jobs read back.
+    """Folder for tables, models and checkpoints that later jobs and sessions read back.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session names none (a local test session) is a fresh local
-    folder created and registered as the checkpoint folder.
+    This is the folder named by ``spark.checkpoint.dir`` itself, not the subfolder
+    that Spark adds to it for one session, so a later session finds what an earlier
+    one stored. Only a purely local master may go without the setting: it gets a
+    fresh temporary folder. A cluster session without it is an error, because
+    executors would write to their own disks.
     """
-    chosen = spark.conf.get(WORK_DIR_CONF, None)
+    conf = spark.sparkContext.getConf()
+    chosen = spark.conf.get(WORK_DIR_CONF, None) or conf.get("spark.checkpoint.dir", None)
     if chosen:
         return chosen
-    chosen = spark.sparkContext.getCheckpointDir()
-    if not chosen:
-        chosen = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not chosen:
+    session_folder = spark.sparkContext.getCheckpointDir()
+    if session_folder:
+        chosen = os.path.dirname(session_folder.rstrip("/"))
+    elif re.fullmatch(r"local(\[.*\])?", conf.get("spark.master", "")):
         chosen = tempfile.mkdtemp(prefix="sensorcast-")
         spark.sparkContext.setCheckpointDir(chosen)
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     spark.conf.set(WORK_DIR_CONF, chosen)
     return chosen
 
