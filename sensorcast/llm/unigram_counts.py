@@ -31,7 +31,7 @@ UNKNOWN = 10.0
 VOCABULARY = "piece_bpe_32k.model"
 #: Python's split also cuts at these four, which are no white space in Unicode.
 _CONTROL = re.compile("[\x1c-\x1f]")
-_WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
+_WHITE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def unigram_vocabulary(model: str) -> list[tuple[str, float]]:
