@@ -13,6 +13,7 @@ Files appear under their name only when complete. A task that runs again writes
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -41,22 +42,51 @@ CHUNK = 1024 * BLOCK
 _TAIL = "<QQ"
 
 
+#: A word of letters with ASCII punctuation after it. The tokenizer always cuts between the two.
+_PUNCTUATED = re.compile(rb"([a-z\x80-\xff]+)([!-/:-@\[-`{-~]+)")
+
+
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space and never join words across it."""
+    """Encodes texts word by word, for tokenizers that ignore case, drop white space and never join words across it."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words. Words of letters go through the tokenizer many at a time."""
+        texts = [w.decode() for w in words]
+        letters = [t for t in texts if t.isalpha()]
+        groups = [letters[i : i + 200] for i in range(0, len(letters), 200)]
+        single = [t for t in texts if not t.isalpha()]
+        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            of = np.array(found.word_ids)
+            if of[-1] + 1 != len(group):  # lower case cut some word in two
+                single.extend(group)
+                continue
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = (4 * np.append(np.flatnonzero(of[1:] != of[:-1]) + 1, len(of))).tolist()
+            for word, start, end in zip(group, [0, *ends], ends):
+                self.known[word.encode()] = ids[start:end]
+        for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            self.known[word.encode()] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers, without an end."""
-        split = [(t or b"").split() for t in texts]
+        # Special tokens are told by their case, so texts that may hold one keep it.
+        split = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = set().union(*split).difference(self.known)
+        cut = {}
+        for word in new:
+            parts = _PUNCTUATED.fullmatch(word)
+            if parts and (parts[1].isascii() or parts[1].decode()[-1].isalpha()):
+                cut[word] = parts.groups()
+        self._learn(list(new.difference(cut).union(*cut.values()).difference(self.known)))
+        for word, (stem, tail) in cut.items():
+            self.known[word] = self.known[stem] + self.known[tail]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

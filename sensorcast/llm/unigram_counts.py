@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -55,11 +56,22 @@ class PieceCounter:
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN
+        self.singles = {piece for piece, _ in vocabulary if len(piece) == 1}
+        # Punctuation that no piece joins to a letter before it is counted apart from its word.
+        joined = {b for piece, _ in vocabulary for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        self.apart = "".join(c for c in string.punctuation if c in self.singles and c not in joined)
         self.known: dict[str, tuple[int, float]] = {}
 
     def marked(self, word: str) -> tuple[int, float]:
-        """Best segmentation of one word that starts with the mark for a space."""
+        """Best segmentation of a word."""
         n = len(word)
+        if self.singles.issuperset(word):
+            totals, counts = [0.0] + [-math.inf] * n, [0] * (n + 1)
+            for end, (length, score) in self.pieces.iter(word):
+                total = totals[end + 1 - length] + score
+                if total > totals[end + 1]:
+                    totals[end + 1], counts[end + 1] = total, counts[end + 1 - length] + 1
+            return counts[n], totals[n]
         best, count, unknown = [0.0] + [None] * n, [0] * (n + 1), [False] * (n + 1)
         ends: dict[int, list[tuple[int, float]]] = {}
         for end, piece in self.pieces.iter(word):
@@ -82,9 +94,12 @@ class PieceCounter:
         if word not in self.known:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
-            parts = re.findall(f"{MARK}[^{MARK}]*", word if word[0] == MARK else MARK + word)
-            counts, scores = zip(*map(self.marked, parts))
-            self.known[word] = sum(counts), sum(scores)
+            stem = word.rstrip(self.apart)
+            if stem != word and stem[-1:].isalpha():
+                parts = [self.word(stem), self.marked(word[len(stem) :])]
+            else:
+                parts = list(map(self.marked, re.findall(f"{MARK}[^{MARK}]*", word if word[0] == MARK else MARK + word)))
+            self.known[word] = sum(p[0] for p in parts), sum(p[1] for p in parts)
         return self.known[word]
 
     def text(self, text: str | None) -> tuple[int, float]:
