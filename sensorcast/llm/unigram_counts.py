@@ -22,6 +22,7 @@ import ahocorasick
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorcast.llm.words import CACHED_WORDS, slices
 from sensorcast.session import read_table
@@ -128,22 +129,26 @@ def _count(model: str | None) -> Callable:
         counter = piece_counter(model or vocabulary_path())
         for batch in slices(batches, "text"):
             found = [counter.text(t) for t in batch.column("text").to_pylist()]
+            others = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.float64())],
-                names=["doc_id", "n_tokens", "score"],
+                [*map(batch.column, others), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.float64())],
+                names=[*others, "n_tokens", "score"],
             )
 
     return count
 
 
 def count_tokens(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """doc_id, n_tokens and score (natural logarithm) of each row's whole text.
+    """``docs`` with n_tokens and score (natural logarithm) of each whole text in place of the text.
 
     ``model`` is a sentencepiece file that every machine has; by default the one in TOKENIZER_DIR.
+    Columns of ``docs`` that have one of these two names are replaced.
     """
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(_count(model), "doc_id long, n_tokens long, score double")
+    rows = docs.drop("n_tokens", "score")
+    schema = rows.drop("text").select("*", F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("score")).schema
+    return rows.mapInArrow(_count(model), schema)
 
 
 def token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Unigram token counts of the whole ``documents`` table; see ``count_tokens``."""
-    return count_tokens(read_table(spark, source, "documents"))
+    return count_tokens(read_table(spark, source, "documents").select("doc_id", "text"))
