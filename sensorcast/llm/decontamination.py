@@ -32,10 +32,12 @@ def _n_words(normal: Column) -> Column:
     return F.octet_length(normal) - F.octet_length(F.replace(normal, F.lit(" "), F.lit("")))
 
 
-def _runs(normal: Column, length: int) -> Column:
-    """Every run of ``length`` words: an array of (start, length, gram)."""
-    words = F.split(F.rtrim(normal), " ")
-    starts = F.when(_n_words(normal) >= length, F.sequence(F.lit(0), (_n_words(normal) - length).cast("int")))
+def _runs(words: Column, length: int) -> Column:
+    """Every run of ``length`` words: an array of (start, length, gram).
+
+    ``words`` must be a column that holds the words already, or each run would split the text again.
+    """
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length))
     runs = F.transform(
         starts,
         lambda i: F.struct(i.alias("start"), F.lit(length).alias("length"), F.array_join(F.slice(words, i + 1, length), " ").alias("gram")),
@@ -46,12 +48,12 @@ def _runs(normal: Column, length: int) -> Column:
 def _item_windows(items: DataFrame) -> tuple[DataFrame, list[int]]:
     """Each distinct window with the items that hold it, and the lengths that occur."""
     normal = items.select(F.col("item_id").cast("string").alias("item_id"), _normal(F.col("text")).alias("normal"))
-    kept = normal.select("item_id", "normal", F.least(F.lit(WINDOW), _n_words(F.col("normal"))).alias("length")).where("length > 0")
-    kept = store(kept, "items")
+    kept = normal.where("normal <> ''").select("item_id", F.split(F.rtrim("normal"), " ").alias("words"))
+    kept = store(kept.withColumn("length", F.least(F.lit(WINDOW), F.size("words"))), "items")
     lengths = sorted(r.length for r in kept.select("length").distinct().collect())
-    windows = [kept.where(F.col("length") == n).select("item_id", F.explode(_runs(F.col("normal"), n)).alias("w")) for n in lengths]
+    windows = [kept.where(F.col("length") == n).select("item_id", F.explode(_runs(F.col("words"), n)).alias("w")) for n in lengths]
     if not windows:
-        windows = [kept.select("item_id", F.explode(_runs(F.col("normal"), WINDOW)).alias("w"))]
+        windows = [kept.select("item_id", F.explode(_runs(F.col("words"), WINDOW)).alias("w"))]
     every = windows[0]
     for more in windows[1:]:
         every = every.unionByName(more)
@@ -82,7 +84,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     # The empty block stands for the document itself, so one pass also counts the words of those without a hit.
     looked_up = F.concat(F.array(F.lit("")), *(F.regexp_extract_all("normal", F.lit(rf"(?:[^ ]++ ){{{half}}}"), F.lit(0)) for half in halves))
-    places = texts.select("doc_id", "text_key", "row", _n_words(F.col("normal")).alias("n_words"), F.explode(looked_up).alias("block"))
+    # The text itself must not pass through explode, which would copy it for each block.
+    cut = texts.select("doc_id", "text_key", "row", _n_words(F.col("normal")).alias("n_words"), looked_up.alias("blocks"))
+    places = cut.select("doc_id", "text_key", "row", "n_words", F.explode("blocks").alias("block"))
     found = places.select("doc_id", "text_key", "row", "n_words", (F.col("block") == "").alias("itself"), F.xxhash64(F.rtrim("block")).alias("place"))
     found = found.join(small(seeds), F.expr("place = seed"), "left").where("itself or seed is not null")
     counted = found.groupBy("doc_id", "text_key", "row").agg(F.max("n_words").alias("n_words"), F.max(F.expr("not itself")).alias("candidate"))
@@ -91,8 +95,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     candidates = small(store(counted.where("candidate").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "candidates"))
     again = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     again = again.join(candidates, F.expr("text_key = _key and doc_id <=> _id"), "left_semi")
-    again = again.select("doc_id", "text_key", _normal(F.col("text")).alias("normal"))
-    every = F.concat(_runs(F.col("normal"), WINDOW), *(_runs(F.col("normal"), n) for n in lengths if n != WINDOW))
+    again = again.select("doc_id", "text_key", F.split(F.rtrim(_normal(F.col("text"))), " ").alias("words"))
+    every = F.concat(_runs(F.col("words"), WINDOW), *(_runs(F.col("words"), n) for n in lengths if n != WINDOW))
     hits = again.select("doc_id", "text_key", F.explode(every).alias("w")).select("doc_id", "text_key", "w.*").join(small(windows), "gram")
     words = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
     hits = (
