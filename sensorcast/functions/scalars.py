@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 # One CSV field after its leading comma: a double-quoted field (with "" as an
 # escaped quote) or a run of non-commas. Lines get a comma prepended, so every
 # field, the first and empty ones included, follows exactly one comma.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive quantifiers never go back, so a long quoted field takes no stack.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+# The same for SQL engines whose expressions have no possessive quantifiers.
+CSV_FIELD_SQL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 # A plain decimal number, optionally signed.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -18,7 +21,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A written calendar date (yyyy-MM-dd or yyyy/M/d), then an optional time and offset.
 SENSOR_TIME_PATTERN = (
     r"^([0-9]{4}(?:-[0-9]{2}-[0-9]{2}|/[0-9]{1,2}/[0-9]{1,2}))"
-    r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
+    r"(?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.functions.scalars import (
-    CSV_FIELD_PATTERN,
+    CSV_FIELD_SQL_PATTERN,
     DECIMAL_PATTERN,
     csv_fields,
     parse_decimal,
@@ -119,7 +119,7 @@ _UNQUOTE_SQL = (
     "CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
     "THEN replace(substring(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END"
 )
-_FIELDS_SQL = f"list_transform(regexp_extract_all(',' || t, '{CSV_FIELD_PATTERN}', 1), lambda x: {_UNQUOTE_SQL})"
+_FIELDS_SQL = f"list_transform(regexp_extract_all(',' || t, '{CSV_FIELD_SQL_PATTERN}', 1), lambda x: {_UNQUOTE_SQL})"
 
 PREDICTION_BASE_SQL = f"""
 pl AS (SELECT line_id, path, line_no, regexp_replace(text, '\\r$', '') AS t FROM prediction_lines),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.functions.scalars import (
-    CSV_FIELD_PATTERN,
+    CSV_FIELD_SQL_PATTERN,
     DECIMAL_PATTERN,
     SENSOR_TIME_PATTERN,
     csv_fields,
@@ -180,7 +180,7 @@ _UNQUOTE_SQL = (
 SENSOR_BASE_SQL = f"""
 lines AS (SELECT line_id, path, line_no, replace(text, '�', '') AS t FROM sensor_lines),
 hdr AS (
-    SELECT path, list_transform(regexp_extract_all(',' || t, '{CSV_FIELD_PATTERN}', 1),
+    SELECT path, list_transform(regexp_extract_all(',' || t, '{CSV_FIELD_SQL_PATTERN}', 1),
                                 lambda x: trim({_UNQUOTE_SQL}, ' \t\r\n')) AS fields
     FROM lines WHERE line_no = 0),
 idx AS (
@@ -199,7 +199,7 @@ src AS (
 okf AS (SELECT DISTINCT sensor_csv AS path, ti, vi FROM src WHERE status = 'ok'),
 parsed AS (
     SELECT l.line_id, l.path, l.line_no, trim(l.t, ' \t\r\n') = '' AS blank,
-        list_transform(regexp_extract_all(',' || l.t, '{CSV_FIELD_PATTERN}', 1), lambda x: {_UNQUOTE_SQL}) AS f, o.ti, o.vi
+        list_transform(regexp_extract_all(',' || l.t, '{CSV_FIELD_SQL_PATTERN}', 1), lambda x: {_UNQUOTE_SQL}) AS f, o.ti, o.vi
     FROM lines l JOIN okf o ON l.path = o.path WHERE l.line_no > 0),
 fields AS (SELECT line_id, path, line_no, blank, trim(f[ti + 1]) AS tf, trim(f[vi + 1]) AS vf FROM parsed),
 typed AS (

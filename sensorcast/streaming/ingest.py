@@ -98,5 +98,6 @@ def stream_weather(spark: SparkSession, root: str) -> DataFrame:
 def incremental_ingest_stream(spark: SparkSession, source: str) -> DataFrame:
     """Stream the landed payloads of ``source`` into the version-1 tables; return the label table."""
     root = source_folder(spark, source, "stream")
-    ingest_stream(spark, source, root, file_pattern="payloads.parquet")
+    # As a pattern, the path may be a single file or a folder of part files.
+    ingest_stream(spark, f"{source.rstrip('/')}/payloads.parque[t]", root)
     return stream_labels(spark, root)

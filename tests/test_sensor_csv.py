@@ -83,3 +83,14 @@ def test_salting_a_hot_file_changes_no_label(spark, data_root):
     salted = S.daily_labels(stations, lines, hot_rows=100)
     rounded = [F.col(c) for c in ("city", "station_id", "date")] + [F.round("pm2_5", 9).alias("pm2_5")]
     assert sorted(plain.select(*rounded).collect()) == sorted(salted.select(*rounded).collect())
+
+
+def test_long_quoted_field_and_impossible_clock_times(spark):
+    from sensorcast.functions.scalars import csv_fields, parse_sensor_day
+
+    long = 'x""' * 70_000
+    rows = [(f'a,"{long}",b', "2026-01-03 25:61"), ('"open,b', "2026-01-03 23:59"), (",", "2026-01-03 4:60")]
+    frame = spark.createDataFrame(rows, "line string, time string")
+    got = frame.select(csv_fields(frame.line).alias("f"), parse_sensor_day(frame.time).alias("d")).collect()
+    assert [r.f for r in got] == [["a", long.replace('""', '"'), "b"], ['"open', "b"], ["", ""]]
+    assert [r.d for r in got] == [None, dt.date(2026, 1, 3), None]

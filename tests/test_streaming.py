@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from sensorcast.plans.ingest import DAILY_INCREMENT_SQL
-from sensorcast.streaming.ingest import ingest_stream, stream_labels
+from sensorcast.streaming.ingest import incremental_ingest_stream, ingest_stream, stream_labels
 from tests.compare import assert_same, duck
 
 
@@ -36,3 +36,10 @@ def test_restart_resumes_without_loss_or_double_counting(spark, data_root):
     before = sorted(stream_labels(spark, root).collect())
     ingest_stream(spark, landing, root)
     assert sorted(stream_labels(spark, root).collect()) == before
+
+
+def test_table_folder_streams_like_a_single_file(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(f"{source}/payloads.parquet").repartition(3).write.parquet(f"{tmp_path}/payloads.parquet")
+    from_folder = sorted(incremental_ingest_stream(spark, str(tmp_path)).collect())
+    assert from_folder and from_folder == sorted(incremental_ingest_stream(spark, source).collect())
