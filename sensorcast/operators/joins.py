@@ -1,10 +1,10 @@
 """Join operators.
 
 ``hot_key_join`` is the skew-safe equi-join used wherever a fact table meets a
-per-key dimension and a single key may carry a large share of the fact rows
-(one sensor file holding a tenth of all lines, say). Hot keys are found with a
-map-side-combined count, the fact rows of a hot key are spread over several
-salt values, and only the dimension rows of hot keys are replicated.
+small per-key dimension and a single key may carry a large share of the fact
+rows (one sensor file holding a third of all lines, say). Fact rows of every key
+are spread over a fixed number of salt values, and each dimension row is repeated
+for each of them.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from sensorcast.schemas import ROW_KEY
 
-# A key with more fact rows than this is split over several join tasks.
-HOT_KEY_ROWS = 1_000_000
+# Join tasks that the rows of one key are spread over.
+SALTS = 64
 
 
 def hot_key_join(
@@ -26,33 +26,17 @@ def hot_key_join(
     keys: Sequence[str],
     salt_by: str,
     how: str = "inner",
-    hot_rows: int = HOT_KEY_ROWS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Equi-join ``facts`` to ``dims`` (at most one row per key) without a hot task.
 
     ``salt_by`` is a column that is unique per fact row (for example a line id);
     hashing it gives each fact row a deterministic salt, so a retried task sends
-    every row to the same place. The table of hot keys has at most
-    ``rows(facts) / hot_rows`` entries, which bounds what is broadcast.
+    every row to the same place. ``how`` is inner or left.
     """
-    keys = list(keys)
-    hot = (
-        facts.groupBy(*keys)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .select(*keys, F.ceil(F.col("count") / hot_rows).cast("int").alias("_fan"))
-    )
-    salted_facts = facts.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_fan").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.col(salt_by)), F.col("_fan")).cast("int")
-        ),
-    )
-    salted_dims = dims.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_fan"), F.lit(1)) - 1))
-    )
-    joined = salted_facts.drop("_fan").join(salted_dims.drop("_fan"), keys + ["_salt"], how)
-    return joined.drop("_salt")
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)).cast("int"))
+    salted_dims = dims.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_facts.join(salted_dims, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_labels_features(labels: DataFrame, features: DataFrame, suffix: str = "_wx") -> DataFrame:

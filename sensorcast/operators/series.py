@@ -59,6 +59,3 @@ def last_n_dates(df: DataFrame, n: int = 14, by: str = "station_id") -> DataFram
         .where(F.col("rank") <= n)
         .select(by, F.col("rank").cast("int").alias("rank"), "date")
     )
-
-
-LAGS = LAG_COLUMNS

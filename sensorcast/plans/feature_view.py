@@ -7,8 +7,6 @@ the training job read the same rows.
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorcast.operators.series import chronological_split
 from sensorcast.plans.training import COMPLETE_FRAME_SQL, station_whitelist
 from sensorcast.schemas import LABEL, ROW_KEY
-from sensorcast.session import local_path, read_table, source_folder
+from sensorcast.session import read_table, recorded, source_folder
 from sensorcast.sources.stores import BATCH_ORDER, current_features, current_labels
 
 VIEW_NAME = "air_quality_fv_multi"
@@ -37,18 +35,16 @@ def feature_view(
     version: int = VIEW_VERSION,
     label_columns: Sequence[str] = (LABEL,),
 ) -> str:
-    """Get or create the named view; returns the registered view name."""
+    """Get or create the named view; returns the registered view name.
+
+    A view that exists keeps the label columns it was made with.
+    """
     labels = current_labels(read_table(spark, source, "pm25_daily_store"))
     features = current_features(read_table(spark, source, "weather_daily_store"))
     registered = f"{name}_v{version}"
-    view_query(labels, features, label_columns).createOrReplaceTempView(registered)
-    folder = local_path(f"{source_folder(spark, source, 'views')}/{registered}")
-    if folder is not None:
-        os.makedirs(folder, exist_ok=True)
-        spec = os.path.join(folder, "spec.json")
-        if not os.path.exists(spec):
-            with open(spec, "w", encoding="utf-8") as out:
-                json.dump({"name": name, "version": version, "labels": list(label_columns), "keys": ROW_KEY}, out)
+    spec = {"name": name, "version": version, "labels": list(label_columns), "keys": ROW_KEY}
+    kept = recorded(spark, f"{source_folder(spark, source, 'views')}/{registered}", spec)
+    view_query(labels, features, kept["labels"]).createOrReplaceTempView(registered)
     return registered
 
 

@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-import os
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from sensorcast.plans.training import (
 )
 from sensorcast.functions.scalars import train_cutoff
 from sensorcast.schemas import FEATURES, LABEL, LAG_COLUMNS, ROW_KEY
-from sensorcast.session import local_path, read_table, source_folder
+from sensorcast.session import children, read_table, source_folder, stored_columns
 from sensorcast.sources.stores import (
     CURRENT_FEATURE_ROWS_SQL,
     CURRENT_LABEL_ROWS_SQL,
@@ -52,47 +53,57 @@ AHEAD_DAYS = 7
 
 
 class ModelStore:
-    """Forests of one source: per variant a tree table and a model index, as parquet."""
+    """Forests of one source: per variant and fit a tree table and a model index, as parquet.
+
+    Each fit has a folder of its own, so a new one never touches the files of an
+    earlier one. The index is written last: a fit without it is not complete.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def trees_path(self, variant: str) -> str:
-        """Folder of the tree table of ``variant``."""
-        return f"{self.root}/{variant}/trees"
-
-    def index_path(self, variant: str) -> str:
-        """Folder of the model index of ``variant``."""
-        return f"{self.root}/{variant}/index"
+    def newest(self, variant: str) -> str | None:
+        """Folder of the latest complete fit of ``variant``."""
+        folder = f"{self.root}/{variant}"
+        fits = (f"{folder}/{name}" for name in reversed(children(self.spark, folder)))
+        return next((fit for fit in fits if "_SUCCESS" in children(self.spark, f"{fit}/index")), None)
 
     def exists(self, variant: str) -> bool:
-        """Whether a complete model index of ``variant`` is stored."""
-        path = local_path(self.index_path(variant))
-        if path is not None:
-            return os.path.exists(os.path.join(path, "_SUCCESS"))
-        try:
-            self.spark.read.parquet(self.index_path(variant)).schema
-            return True
-        except Exception:
-            return False
-
-    def save(self, variant: str, trees: DataFrame, index: DataFrame) -> None:
-        """Store the tree table and the model index of ``variant``."""
-        trees.write.mode("overwrite").parquet(self.trees_path(variant))
-        index.write.mode("overwrite").parquet(self.index_path(variant))
+        """Whether a complete fit of ``variant`` is stored."""
+        return self.newest(variant) is not None
+
+    def save(
+        self, variant: str, trees: DataFrame, index: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store the trees, then the index that ``index`` makes of the stored trees; returns both as ``load`` does."""
+        fit = f"{self.root}/{variant}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        trees.write.parquet(f"{fit}/trees")
+        index(self.spark.read.parquet(f"{fit}/trees")).write.parquet(f"{fit}/index")
+        return self._read(fit)
 
     def load(self, variant: str) -> tuple[DataFrame, DataFrame]:
-        """The model index (an absent feature list reads as empty) and the tree table."""
-        index = self.spark.read.parquet(self.index_path(variant)).withColumn(
+        """The model index (an absent feature list reads as empty) and the tree table of the latest fit."""
+        fit = self.newest(variant)
+        if fit is None:
+            raise ValueError(f"no {variant} models are stored under {self.root}")
+        return self._read(fit)
+
+    def _read(self, fit: str) -> tuple[DataFrame, DataFrame]:
+        index = self.spark.read.parquet(f"{fit}/index").withColumn(
             "features", F.coalesce(F.col("features"), F.array().cast("array<string>"))
         )
-        return index, self.spark.read.parquet(self.trees_path(variant))
+        return index, self.spark.read.parquet(f"{fit}/trees")
 
 
 def model_store(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> ModelStore:
-    """The model store of ``source`` (and of a station whitelist, when given)."""
-    tag = "all" if not stations else hashlib.sha256(json.dumps(sorted(stations)).encode()).hexdigest()[:12]
+    """The models fitted on what the stored tables of ``source`` hold now (and on a station whitelist, when given).
+
+    A newly landed batch leads to another store, so models older than the data are not used again.
+    """
+    state = [F.max("batch_id"), F.max("written_at").cast("string"), F.count(F.lit(1))]
+    tables = [read_table(spark, source, name).agg(*state).first() for name in ("weather_daily_store", "pm25_daily_store")]
+    tag = hashlib.sha256(json.dumps([sorted(stations or []), *map(list, tables)]).encode()).hexdigest()[:16]
     return ModelStore(spark, f"{source_folder(spark, source, 'models')}/{tag}")
 
 
@@ -129,10 +140,7 @@ def fit_baseline(
     train = _eligible(frame.where(F.col("is_train")), MIN_TRAIN_ROWS)
     trees = _with_features(fit_grouped(train, features, LABEL, TREES, SEED), features)
     store = model_store(spark, source, stations)
-    trees.write.mode("overwrite").parquet(store.trees_path(BASELINE))
-    saved = spark.read.parquet(store.trees_path(BASELINE))
-    _index(saved, BASELINE, features, False).write.mode("overwrite").parquet(store.index_path(BASELINE))
-    return store.load(BASELINE)
+    return store.save(BASELINE, trees, lambda saved: _index(saved, BASELINE, features, False))
 
 
 def baseline_models(
@@ -152,7 +160,7 @@ def lag_training_frame(spark: SparkSession, source: str, stations: Sequence[str]
 
 def lag_features_for(spark: SparkSession, source: str, saved: Sequence[str]) -> list[str]:
     """Saved baseline features still present in the stored feature table, then the lags."""
-    stored = read_table(spark, source, "weather_daily_store").columns
+    stored = stored_columns(spark, source, "weather_daily_store")
     return [f for f in saved if f in stored] + LAG_COLUMNS
 
 
@@ -168,10 +176,7 @@ def fit_lagged(spark: SparkSession, source: str, stations: Sequence[str] | None
     features = lag_features_for(spark, source, baseline_features)
     trees = _with_features(fit_grouped(eligible, features, LABEL, TREES, SEED), features)
     store = model_store(spark, source, stations)
-    trees.write.mode("overwrite").parquet(store.trees_path(LAGGED))
-    saved = spark.read.parquet(store.trees_path(LAGGED))
-    _index(saved, LAGGED, features, True).write.mode("overwrite").parquet(store.index_path(LAGGED))
-    return store.load(LAGGED)
+    return store.save(LAGGED, trees, lambda saved: _index(saved, LAGGED, features, True))
 
 
 def lag_models(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -186,11 +191,13 @@ def _abs_error(scored: DataFrame) -> F.Column:
     return F.abs(F.col(LABEL) - F.col("pm2_5_pred"))
 
 
-def score_frame(rows: DataFrame, models: tuple[DataFrame, DataFrame], keys: Sequence[str] = ROW_KEY) -> DataFrame:
-    """Rows with ``pm2_5_pred`` from their station's forest; stations without a model are left out."""
+def score_frame(rows: DataFrame, models: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Row key, label and split flag (those that ``rows`` has) with ``pm2_5_pred`` from the station's forest.
+
+    They travel through the scoring step, so ``rows`` is computed once and not joined back.
+    """
     index, trees = models
-    scored = score_grouped(rows, trees, index, keys)
-    return rows.join(scored, list(keys), "inner")
+    return score_grouped(rows, trees, index, [c for c in (*ROW_KEY, LABEL, "is_train") if c in rows.columns])
 
 
 def _split_frame(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> DataFrame:
@@ -293,7 +300,7 @@ def forecast(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -
     """Hindcast and forecast rows for every station with a model, with observed truth attached."""
     models = baseline_models(spark, source)
     window = scoring_window(spark, source, as_of).join(models[0].select("station_id"), "station_id", "left_semi")
-    scored = score_frame(window, models, ["station_id", "date"])
+    scored = score_frame(window, models)
     truth = truth_window(spark, source, as_of)
     joined = scored.join(truth, ["city", "station_id", "date"], "left")
     return joined.select("date", "pm2_5_pred", "pm2_5_true", "city", "station_id")
@@ -304,7 +311,7 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
     out = predictions.withColumn("station", F.col("station_id"))
     (
         out.repartition("station")
-        .sortWithinPartitions("date")
+        .sortWithinPartitions("station", "date")
         .select("date", "pm2_5_pred", "pm2_5_true", "city", "station_id", "station")
         .write.mode("overwrite")
         .partitionBy("station")
@@ -320,7 +327,7 @@ def forecast_report(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_A
     counts = window.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("window_rows"), F.count_if(F.col("date") >= F.lit(as_of)).alias("forecast_days")
     )
-    stored = read_table(spark, source, "weather_daily_store").columns
+    stored = stored_columns(spark, source, "weather_daily_store")
     missing = F.filter("features", lambda f: ~F.array_contains(F.array(*[F.lit(c) for c in stored]), f))
     return index.select("station_id", missing.alias("missing_features")).join(counts, "station_id", "left").select(
         "station_id",
@@ -373,7 +380,7 @@ def reconcile(index: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
 
 def reconciled(spark: SparkSession, source: str) -> DataFrame:
     """Feature reconciliation of every stored model (baseline, and lag models when stored)."""
-    stored = read_table(spark, source, "weather_daily_store").columns
+    stored = stored_columns(spark, source, "weather_daily_store")
     base, _ = baseline_models(spark, source)
     frames = [reconcile(base, stored)]
     store = model_store(spark, source)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorcast.schemas import TABLE_SCHEMAS
 
@@ -47,15 +49,24 @@ def work_dir(spark: SparkSession) -> str:
     return chosen
 
 
-def local_path(uri: str) -> str | None:
-    """The local file-system path of ``uri``, or None when it names a remote store."""
-    if uri.startswith("file://"):
-        return uri[len("file://") :]
-    if uri.startswith("file:"):
-        return uri[len("file:") :]
-    if "://" in uri:
-        return None
-    return uri
+def stored_columns(spark: SparkSession, source: str, name: str) -> list[str]:
+    """Columns that the files of a landed table really have, whatever its declared schema."""
+    return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet").columns
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in ``folder``, in whichever file system it lies; none if there is no such folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in files.listStatus(where)) if files.exists(where) else []
+
+
+def recorded(spark: SparkSession, folder: str, spec: dict) -> dict:
+    """The settings kept in ``folder``. The first caller's ``spec`` is stored; later ones get it back."""
+    if "_SUCCESS" not in children(spark, folder):
+        row = spark.range(0, 1, 1, 1).select(F.lit(json.dumps(spec)).alias("value"))
+        row.write.mode("append").text(folder)
+    return json.loads(spark.read.text(folder).first().value)
 
 
 def source_folder(spark: SparkSession, source: str, purpose: str) -> str:

@@ -21,7 +21,7 @@ from sensorcast.functions.scalars import (
     parse_decimal,
     parse_sensor_day,
 )
-from sensorcast.operators.joins import HOT_KEY_ROWS, hot_key_join
+from sensorcast.operators.joins import SALTS, hot_key_join
 from sensorcast.schemas import PM25_ALIASES, TIME_ALIASES
 from sensorcast.session import read_table
 
@@ -84,7 +84,7 @@ def station_sources(stations: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def classified_lines(stations: DataFrame, lines: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def classified_lines(stations: DataFrame, lines: DataFrame, salts: int = SALTS) -> DataFrame:
     """Data lines of usable files with their parsed day and value, or the reason they fail.
 
     ``reason`` is ``blank`` (empty or white space only), ``bad_time`` or
@@ -97,7 +97,7 @@ def classified_lines(stations: DataFrame, lines: DataFrame, hot_rows: int = HOT_
         .dropDuplicates(["path"])
     )
     data = lines.where(F.col("line_no") > 0)
-    joined = hot_key_join(data, usable_files, ["path"], salt_by="line_id", hot_rows=hot_rows)
+    joined = hot_key_join(data, usable_files, ["path"], salt_by="line_id", salts=salts)
     # Split each line once; later projections only pick fields from the array.
     split = joined.select(
         "line_id",
@@ -131,9 +131,9 @@ def classified_lines(stations: DataFrame, lines: DataFrame, hot_rows: int = HOT_
     return parsed.withColumn("reason", reason).drop("_blank")
 
 
-def daily_labels(stations: DataFrame, lines: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def daily_labels(stations: DataFrame, lines: DataFrame, salts: int = SALTS) -> DataFrame:
     """Mean of the valid readings per station and written day (offsets ignored)."""
-    kept = classified_lines(stations, lines, hot_rows).where(F.col("reason").isNull())
+    kept = classified_lines(stations, lines, salts).where(F.col("reason").isNull())
     per_file = kept.groupBy("path", "date").agg(F.avg("pm2_5").alias("pm2_5"))
     owners = stations.where(F.col("sensor_csv").isNotNull()).select("city", "station_id", F.col("sensor_csv").alias("path"))
     return per_file.join(owners, "path", "inner").select("city", "station_id", "date", "pm2_5")

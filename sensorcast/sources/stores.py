@@ -10,8 +10,6 @@ resolution happens on read; nothing that is being read is ever rewritten.
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -22,7 +20,7 @@ from pyspark.sql import types as T
 from sensorcast.functions.scalars import nan_to_null
 from sensorcast.operators.latest import latest_per_key
 from sensorcast.schemas import FEATURES, LABEL, ROW_KEY
-from sensorcast.session import local_path, read_table, source_folder
+from sensorcast.session import children, read_table, recorded, source_folder
 
 BATCH_ORDER = ["written_at", "batch_id"]
 
@@ -84,8 +82,8 @@ class FeatureTable:
 
     ``base`` lists existing parquet paths that already hold batches (with their
     own ``batch_id`` and ``written_at``). Appended batches live under ``root``,
-    one folder per batch id, so a replayed batch overwrites only its own folder
-    with the same rows and changes nothing.
+    one folder per batch id, which is moved into place when complete and never
+    written again.
     """
 
     spark: SparkSession
@@ -109,21 +107,18 @@ class FeatureTable:
         return list(self.primary_key) + ([self.event_time] if self.event_time not in self.primary_key else [])
 
     def ensure(self) -> FeatureTable:
-        """Create the table's folder and record its spec, if not yet there."""
+        """Record the table's keys and schema, or take over those it was first made with."""
         spec = {
             "name": self.name,
             "version": self.version,
             "primary_key": self.primary_key,
             "event_time": self.event_time,
-            "schema": self.schema.json() if self.schema is not None else None,
+            "schema": self.schema.jsonValue() if self.schema is not None else None,
         }
-        folder = local_path(self.location)
-        if folder is not None:
-            os.makedirs(folder, exist_ok=True)
-            spec_file = os.path.join(folder, "_spec.json")
-            if not os.path.exists(spec_file):
-                with open(spec_file, "w", encoding="utf-8") as out:
-                    json.dump(spec, out)
+        kept = recorded(self.spark, f"{self.location}/spec", spec)
+        self.primary_key, self.event_time = kept["primary_key"], kept["event_time"]
+        if kept["schema"]:
+            self.schema = T.StructType.fromJson(kept["schema"])
         return self
 
     def _batches_path(self) -> str:
@@ -131,15 +126,10 @@ class FeatureTable:
 
     def _appended(self) -> DataFrame | None:
         path = self._batches_path()
-        folder = local_path(path)
-        if folder is not None and not os.path.isdir(folder):
+        # A run of empty batches leaves the folder without any batch in it.
+        if not any(name.startswith("batch_id=") for name in children(self.spark, path)):
             return None
-        try:
-            return self.spark.read.parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+        return self.spark.read.parquet(path)
 
     def stored(self) -> DataFrame | None:
         """All stored rows of every batch, base and appended, by column name."""
@@ -185,10 +175,11 @@ class FeatureTable:
 
         The batch is computed once, by the write itself: partitioning by batch
         id means an empty batch creates no folder. Returns whether the batch
-        holds rows. Writing the same batch id again replaces that batch's
-        folder with the same rows, so a replay is a no-op.
+        holds rows. A batch that is already stored stays as it is, so a replay
+        is a no-op and never touches files that someone reads.
         """
-        self.ensure()
+        if self.has_batch(batch_id):
+            return True
         rows = batch.withColumns(
             {"batch_id": F.lit(batch_id).cast("long"), "written_at": F.lit(written_at).cast("timestamp")}
         )
@@ -202,11 +193,7 @@ class FeatureTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether batch ``batch_id`` holds rows."""
-        folder = local_path(f"{self._batches_path()}/batch_id={batch_id}")
-        if folder is not None:
-            return os.path.isdir(folder)
-        appended = self._appended()
-        return appended is not None and not appended.where(F.col("batch_id") == batch_id).isEmpty()
+        return f"batch_id={batch_id}" in children(self.spark, self._batches_path())
 
     def current(self, values: Sequence[str] | None = None) -> DataFrame:
         """Current contents: per row key the row of the newest batch."""

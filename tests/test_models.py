@@ -128,7 +128,7 @@ def test_absent_feature_list_loads_as_empty(spark):
     store = M.ModelStore(spark, tempfile.mkdtemp(prefix="sensorcast-models-"))
     index = spark.createDataFrame([("s1", "rf", None, False, 10)], "station_id string, variant string, features array<string>, uses_lag boolean, train_rows long")
     trees = spark.createDataFrame([], "station_id string, tree int")
-    store.save("rf", trees, index)
+    store.save("rf", trees, lambda _: index)
     loaded, _ = store.load("rf")
     assert loaded.collect()[0].features == []
 

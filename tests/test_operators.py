@@ -20,10 +20,10 @@ def test_salted_join_equals_plain_join(spark):
     dims = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3), ("none", 4)], "path string, w int")
     for how in ("inner", "left"):
         plain = facts.join(dims, "path", how)
-        salted = hot_key_join(facts, dims, ["path"], salt_by="line_id", how=how, hot_rows=20)
+        salted = hot_key_join(facts, dims, ["path"], salt_by="line_id", how=how, salts=20)
         assert sorted(plain.collect()) == sorted(salted.select(*plain.columns).collect())
     fan = (
-        hot_key_join(facts, dims, ["path"], salt_by="line_id", hot_rows=20)
+        hot_key_join(facts, dims, ["path"], salt_by="line_id", salts=20)
         .where(F.col("path") == "hot")
         .count()
     )

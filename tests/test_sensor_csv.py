@@ -80,7 +80,7 @@ def test_salting_a_hot_file_changes_no_label(spark, data_root):
     stations = read_table(spark, source, "stations")
     lines = read_table(spark, source, "sensor_lines")
     plain = S.daily_labels(stations, lines)
-    salted = S.daily_labels(stations, lines, hot_rows=100)
+    salted = S.daily_labels(stations, lines, salts=100)
     rounded = [F.col(c) for c in ("city", "station_id", "date")] + [F.round("pm2_5", 9).alias("pm2_5")]
     assert sorted(plain.select(*rounded).collect()) == sorted(salted.select(*rounded).collect())
 
