@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.scalars import train_cutoff
-from sensorcast.schemas import LABEL, LAG_COLUMNS
+from sensorcast.schemas import LABEL
 
 
 def chronological_split(
