@@ -16,7 +16,7 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def brute_force(rows: list[tuple]) -> dict[int, int]:
+def brute_force(rows: list[tuple], percent: int) -> dict[int, int]:
     sets, group = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
 
     def find(i: int) -> int:
@@ -26,7 +26,7 @@ def brute_force(rows: list[tuple]) -> dict[int, int]:
 
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 group[y] = x
     return {i: find(i) for i in sets}
@@ -51,12 +51,13 @@ def made_up_copies() -> list[tuple]:
     return list(enumerate(texts))
 
 
+@pytest.mark.parametrize("percent", [85, 80])
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])
-def test_groups_equal_all_pairs(spark, monkeypatch, block):
+def test_groups_equal_all_pairs(spark, monkeypatch, block, percent):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rows = made_up_copies()
-    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.component_id for r in got} == brute_force(rows)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent).collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_force(rows, percent)
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(shingles(t)) for i, t in rows}
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
@@ -70,6 +71,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["_gone"] for r in out.collect()) == ["e", "m", "n", "y", "z"]
 
 
+def test_copies_with_a_similarity_of_four_fifths_go_by_default(spark):
+    words = [f"t{i}" for i in range(49)]
+    # One changed word in the middle leaves 40 of 50 different shingles in common.
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:24], "new", *words[25:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in without_near_duplicates(docs).collect()] == [1]
+    assert without_near_duplicates(docs, 85).count() == 2
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).count() == 0
