@@ -184,7 +184,8 @@ def backfill(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -
     A station whose sensor file is missing or unusable keeps its features and
     stops no other station; requests without a valid attempt become reject
     rows. The label write is skipped when there are no labels. Running again
-    with the same ``now`` replays the same batches and changes nothing.
+    with the same ``now`` and inputs replays the same batches and changes nothing;
+    what has landed since is appended as new batches.
     """
     stations = read_table(spark, source, "stations")
     payloads = read_table(spark, source, "payloads")
@@ -194,11 +195,11 @@ def backfill(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -
     labels = daily_labels(stations, lines)
 
     feature_store = feature_store_v2(spark, source)
-    feature_batch = feature_store.batch_id_for(now)
+    feature_batch = feature_store.batch_id_for(features, now)
     feature_store.upsert(features, feature_batch, now)
 
     label_store = label_store_v2(spark, source)
-    label_batch = label_store.batch_id_for(now)
+    label_batch = label_store.batch_id_for(labels, now)
     wrote = label_store.upsert(labels, label_batch, now)
     return BackfillResult(
         features=features,
@@ -224,7 +225,7 @@ def upsert_daily_features(spark: SparkSession, source: str, now: dt.datetime = D
     stations = read_table(spark, source, "stations")
     batch = backfill_features(read_table(spark, source, "payloads"), stations)
     store = feature_store_v2(spark, source)
-    store.upsert(batch, store.batch_id_for(now), now)
+    store.upsert(batch, store.batch_id_for(batch, now), now)
     return store.current(FEATURES).select("city", "station_id", "date", *FEATURES)
 
 
@@ -233,7 +234,7 @@ def upsert_daily_labels(spark: SparkSession, source: str, now: dt.datetime = DEF
     stations = read_table(spark, source, "stations")
     batch = daily_labels(stations, read_table(spark, source, "sensor_lines"))
     store = label_store_v2(spark, source)
-    store.upsert(batch, store.batch_id_for(now), now)
+    store.upsert(batch, store.batch_id_for(batch, now), now)
     return store.current(["pm2_5"]).select("city", "station_id", "date", "pm2_5")
 
 
@@ -268,23 +269,25 @@ def weather_rows(payloads: DataFrame) -> DataFrame:
 
 
 def apply_daily_batch(
-    spark: SparkSession, source: str, payloads: DataFrame, batch_id: int, written_at: dt.datetime
+    spark: SparkSession, source: str, payloads: DataFrame, written_at: dt.datetime
 ) -> None:
     """Upsert one batch of landed payloads into both version-1 tables.
 
     Rows keep the fetch time and payload id of their reading, and the tables
     resolve on those, so batches applied in any order give the same contents.
     """
-    label_store_v1(spark, source).upsert(reading_rows(payloads), batch_id, written_at)
-    weather_store_v1(spark, source).upsert(weather_rows(payloads), batch_id, written_at)
+    for store, rows in (
+        (label_store_v1(spark, source), reading_rows(payloads)),
+        (weather_store_v1(spark, source), weather_rows(payloads)),
+    ):
+        store.upsert(rows, store.batch_id_for(rows, written_at), written_at)
 
 
 def daily_increment(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The version-1 label table after a daily run over the landed payloads."""
     payloads = read_table(spark, source, "payloads")
-    labels = label_store_v1(spark, source)
-    apply_daily_batch(spark, source, payloads, labels.batch_id_for(now), now)
-    return labels.current(["pm2_5"]).select("station_id", "date", "pm2_5")
+    apply_daily_batch(spark, source, payloads, now)
+    return label_store_v1(spark, source).current(["pm2_5"]).select("station_id", "date", "pm2_5")
 
 
 def daily_rejects(payloads: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,8 +158,12 @@ class FeatureTable:
         latest = self.max_batch_id()
         return 0 if latest is None else int(latest) + 1
 
-    def batch_id_for(self, written_at: dt.datetime) -> int:
-        """The id of the batch written at ``written_at``: its existing id on a replay, else a new one."""
+    def batch_id_for(self, batch: DataFrame, written_at: dt.datetime) -> int:
+        """The id under which ``batch`` belongs at ``written_at``: its existing id on a replay, else a new one.
+
+        Only the same rows are a replay. A batch with other rows gets an id above
+        every stored one, so its rows win over those of the earlier batch.
+        """
         stored = self.stored()
         if stored is None:
             return 0
@@ -167,9 +173,26 @@ class FeatureTable:
             .first()[0]
         )
         if found is not None:
-            return int(found)
+            earlier = stored.where((F.col("batch_id") == found) & (F.col("written_at") == F.lit(written_at).cast("timestamp")))
+            if self._same_rows(batch, earlier):
+                return int(found)
         return self.next_batch_id()
 
+    def _same_rows(self, batch: DataFrame, earlier: DataFrame) -> bool:
+        """Whether both hold the same rows. The last digits of a mean vary with the order of adding, so they don't count."""
+        if not set(batch.columns) <= set(earlier.columns):
+            return False
+        new, old = (df.select(F.struct(*batch.columns).alias(side)) for df, side in ((batch, "new"), (earlier, "old")))
+        same_key = reduce(and_, (F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in self.row_key))
+        same = F.col("new").isNotNull() & F.col("old").isNotNull()
+        for column in batch.schema.fields:
+            a, b = F.col(f"new.{column.name}"), F.col(f"old.{column.name}")
+            equal = a.eqNullSafe(b)
+            if isinstance(column.dataType, T.DoubleType):
+                equal |= F.coalesce(F.abs(a - b) < 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+            same &= equal
+        return new.join(old, same_key, "full").where(~same).isEmpty()
+
     def upsert(self, batch: DataFrame, batch_id: int, written_at: dt.datetime) -> bool:
         """Append ``batch`` as batch ``batch_id``; an empty batch writes nothing.
 
@@ -205,12 +228,13 @@ class FeatureTable:
         return self.resolve(stored, values)
 
     def resolve(self, stored: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
-        """Per row key, the stored row that is newest by this table's order."""
+        """Per row key, the stored row that is newest by this table's order, ties going to the newest batch."""
         keys = self.row_key
+        order = [*self.order, *(c for c in BATCH_ORDER if c not in self.order)]
         if values is None:
             values = [c for c in stored.columns if c not in keys and c not in self.order and c not in BATCH_ORDER]
         doubles = [f.name for f in stored.schema.fields if f.name in values and isinstance(f.dataType, T.DoubleType)]
-        return latest_per_key(_clean_doubles(stored, doubles), keys, self.order, values)
+        return latest_per_key(_clean_doubles(stored, doubles), keys, order, values)
 
 
 def feature_table(

@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from sensorcast.plans import ingest
@@ -61,3 +62,24 @@ def test_daily_run_rejects_are_current_or_daily(spark, source):
     out = ingest.daily_run_rejects(spark, source).collect()
     assert {r.feed for r in out} <= {"current", "daily"}
     assert {r.reason for r in out} <= {"status", "no_value", "no_daily"}
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (ingest.backfill_feature_tables, ingest.BACKFILL_FEATURE_TABLES_SQL),
+        (ingest.upsert_daily_features, ingest.UPSERT_DAILY_FEATURES_SQL),
+        (ingest.daily_increment, ingest.DAILY_INCREMENT_SQL),
+    ],
+)
+def test_a_later_run_takes_what_has_landed_since(spark, data_root, tmp_path, job, sql):
+    landed = tmp_path / "landed"
+    shutil.copytree(f"{data_root}/sf0.001", landed)
+    payloads = pq.read_table(landed / "payloads.parquet")
+    pq.write_table(payloads.slice(0, payloads.num_rows // 2), landed / "payloads.parquet")
+    early = job(spark, str(landed))
+    early = rows_of_spark(early, early.columns)
+    pq.write_table(payloads, landed / "payloads.parquet")
+    late = job(spark, str(landed))
+    assert rows_of_spark(late, late.columns) != early
+    assert_same(late, duck(str(landed)), sql)

@@ -17,6 +17,20 @@ def test_result_read_before_a_replay_stays_readable(spark, tmp_path):
     assert table.stored().count() == 1
 
 
+def test_rows_landed_between_two_runs_are_stored(spark, tmp_path):
+    now = dt.datetime(2026, 1, 2)
+    table = FeatureTable(spark, str(tmp_path), "readings", 1, ["station_id"], "date").ensure()
+    schema = "station_id string, date date, pm2_5 double"
+    first, second = ("s1", dt.date(2026, 1, 1), 4.0), ("s2", dt.date(2026, 1, 1), 5.0)
+    ids = []
+    for rows in ([first], [first], [first, second], [(*first[:2], 6.0), second], [(*first[:2], None), second]):
+        batch = spark.createDataFrame(rows, schema)
+        ids.append(table.batch_id_for(batch, now))
+        assert table.upsert(batch, ids[-1], now)
+        assert {(r.station_id, r.date, r.pm2_5) for r in table.current(["pm2_5"]).collect()} == set(rows)
+    assert ids == [0, 0, 1, 2, 3]
+
+
 def test_refit_keeps_the_files_of_the_earlier_fit(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     trees = spark.createDataFrame([("s1", 0)], "station_id string, tree int")
