@@ -16,9 +16,10 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorcast.llm.near_duplicates import near_duplicate_groups
 from sensorcast.llm.unigram_counts import count_tokens
 from sensorcast.session import read_table
 
@@ -110,10 +111,27 @@ def pack_documents(docs: DataFrame, length: int = LENGTH, cluster: str | None =
     id of near-duplicate groups; without it, documents of equal text form one.
     A table without ``source`` has no conflicts between sources.
     """
-    shards = max(1, -(-docs.count() // SHARD))
-    source = F.col("source").cast("string") if "source" in docs.columns else F.lit(None).cast("string")
     twin = F.col(cluster).cast("string") if cluster else F.xxhash64("text").cast("string")
-    counted = count_tokens(docs.select("doc_id", "text", source.alias("source"), twin.alias("cluster")))
+    return _packed(docs, count_tokens(docs.select("doc_id", "text", _source(docs), twin.alias("cluster"))), length)
+
+
+def pack_copies_apart(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """As ``pack_documents``, with each group of near duplicates as a cluster."""
+    texts = docs.select("doc_id", "text", F.col("text").alias("whole"), _source(docs), F.xxhash64("text").cast("string").alias("equal"))
+    counted = count_tokens(texts).select("doc_id", F.col("whole").alias("text"), "source", "equal", "n_tokens")
+    grouped = near_duplicate_groups(docs, rows=counted)
+    # Texts without words and rows without an id may have no group; equal ones among them still form a cluster.
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id").cast("string"))
+    return _packed(docs, grouped.withColumn("cluster", F.coalesce(group, F.concat(F.lit("="), "equal"))), length)
+
+
+def _source(docs: DataFrame) -> Column:
+    return (F.col("source") if "source" in docs.columns else F.lit(None)).cast("string").alias("source")
+
+
+def _packed(docs: DataFrame, counted: DataFrame, length: int) -> DataFrame:
+    """Pack ``docs`` by their rows of doc_id, n_tokens, source and cluster."""
+    shards = max(1, -(-docs.count() // SHARD))
     rows = counted.select(
         F.pmod(F.xxhash64("doc_id", "n_tokens", "cluster"), F.lit(shards)).alias("shard"),
         "doc_id",
@@ -128,5 +146,5 @@ def pack_documents(docs: DataFrame, length: int = LENGTH, cluster: str | None =
 
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
-    """The whole ``documents`` table packed into sequences of ``LENGTH`` tokens; see ``pack_documents``."""
-    return pack_documents(read_table(spark, source, "documents"))
+    """The whole ``documents`` table packed into sequences of ``LENGTH`` tokens; see ``pack_copies_apart``."""
+    return pack_copies_apart(read_table(spark, source, "documents"))

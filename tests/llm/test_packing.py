@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from sensorcast.llm.packing import pack, pack_documents
+from sensorcast.llm.packing import pack, pack_copies_apart, pack_documents
 
 
 def plain_best_fit(lengths: list[int], sources: list, clusters: list, length: int) -> list[tuple[int, int]]:
@@ -61,6 +61,18 @@ def test_every_token_is_placed_once_without_conflict(spark):
         assert len(named) == len(set(named)) and len({text[p.doc_id] for p in inside}) == len(inside)
 
 
+def test_near_copies_lie_in_different_sequences(spark):
+    words = [f"t{i}" for i in range(60)]
+    texts = [" ".join([*words[:k], f"new{k}", *words[k:]]) for k in (0, 1, 59, 60)] + ["", "", "other", "more"]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)] + [(None, texts[0], "n")], "doc_id long, text string, source string")
+    pieces = pack_copies_apart(docs).collect()
+    held = defaultdict(list)
+    for p in pieces:
+        held[p.shard, p.sequence].append(p.doc_id)
+    assert len(pieces) == len(texts) + 1 and len(held) == 5
+    assert all(len({0, 1, 2, 3, None} & {*ids}) <= 1 and not {4, 5} <= {*ids} for ids in held.values())
+
+
 def test_no_source_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, None)], "doc_id long, text string")
     assert pack_documents(docs).count() == 2
