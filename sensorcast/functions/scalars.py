@@ -73,11 +73,6 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t.try_cast("date"))
 
 
-def parse_local_time(text: Column) -> Column:
-    """Feed time text (local wall clock, no zone) as TIMESTAMP_NTZ."""
-    return F.regexp_replace(text, "/", "-").try_cast("timestamp_ntz")
-
-
 def local_day(ts: Column) -> Column:
     """Calendar day of a wall-clock timestamp, without any zone change."""
     return ts.cast("timestamp_ntz").cast("date")

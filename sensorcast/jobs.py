@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorcast.plans import dashboard, feature_view, ingest, models, training
+from sensorcast.plans import dashboard, feature_view, ingest, lag_forecast, models, monitoring, renewal, training
 from sensorcast.sources import payloads, prediction_files, sensor_csv, stations, stores
 from sensorcast.streaming import ingest as streaming
 
@@ -27,14 +27,17 @@ JOBS: dict[str, Job] = {
     "daily_increment": ingest.daily_increment,
     "daily_run_rejects": ingest.daily_run_rejects,
     "incremental_ingest_stream": streaming.incremental_ingest_stream,
+    "refetch_ranges": ingest.refetch_ranges,
     # sensor files and stations
     "sensor_daily_labels": sensor_csv.sensor_daily_labels,
     "sensor_file_status": sensor_csv.sensor_file_status,
     "sensor_line_quarantine": sensor_csv.sensor_line_quarantine,
+    "sensor_site_spread": sensor_csv.sensor_site_spread,
     "station_registry": stations.station_registry,
     # stored tables
     "current_feature_rows": stores.current_feature_rows,
     "current_label_rows": stores.current_label_rows,
+    "compact_stores": stores.compact_stores,
     "upsert_daily_features": ingest.upsert_daily_features,
     "upsert_daily_labels": ingest.upsert_daily_labels,
     "store_coverage": training.store_coverage,
@@ -56,6 +59,11 @@ JOBS: dict[str, Job] = {
     "truth_window": models.truth_window,
     "forecast_stations": models.forecast_stations,
     "forecast_report": models.forecast_report,
+    "retrain_after_backfill": renewal.retrain_after_backfill,
+    "refresh_forecasts": renewal.refresh_forecasts,
+    "forecast_error_by_lead": monitoring.forecast_error_by_lead,
+    "station_drift": monitoring.station_drift,
+    "lag_forecast_recursive": lag_forecast.lag_forecast_recursive,
     "backtest_station_models": models.backtest_station_models,
     "lag_vs_baseline_report": models.lag_vs_baseline_report,
     "lag_report_skips": models.lag_report_skips,

@@ -295,6 +295,45 @@ def fit_grouped(
     return rows.repartition(group_partitions(rows), by).groupBy(by).applyInPandas(fit, TREE_SCHEMA)
 
 
+def _loaded(trees: pd.DataFrame) -> list[dict[str, np.ndarray]]:
+    """The stored trees of one station, in order."""
+    kinds = {"feature": np.int64, "threshold": np.float64, "left": np.int64, "value": np.float64}
+    return [{c: np.asarray(getattr(r, c), dtype=kind) for c, kind in kinds.items()} for r in trees.sort_values("tree").itertuples()]
+
+
+def score_stepwise(rows: DataFrame, forests: DataFrame, lags: Sequence[str], keys: Sequence[str], by: str = "station_id") -> DataFrame:
+    """Predict each station's rows in the order of ``step``; each prediction is the first lag of the next row.
+
+    All rows of a station carry the same starting ``lags``, newest first. Returns
+    ``keys``, the lags that each row was predicted with, and ``pm2_5_pred``. A null
+    feature gives a null prediction, and then the lags stay as they are.
+    """
+    keys, lags = list(keys), list(lags)
+    numbers = [T.StructField(c, T.DoubleType()) for c in (*lags, "pm2_5_pred")]
+    schema = T.StructType([rows.schema[k] for k in keys] + numbers)
+
+    def score(days: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("step")
+        if days.empty or trees.empty:
+            return pd.DataFrame({f.name: [] for f in schema})
+        forest, features = _loaded(trees), list(trees["features"].iloc[0])
+        known = days[[f for f in features if f not in lags]].astype(np.float64)
+        state, found = days[lags].iloc[0].to_list(), []
+        for _, day in known.iterrows():
+            x = np.array([{**day, **dict(zip(lags, state))}[f] for f in features], np.float64)
+            guess = None if np.isnan(x).any() else float(predict_forest(forest, x[None])[0])
+            found.append([*state, guess])
+            if guess is not None:
+                state = [guess, *state[:-1]]
+        scored = pd.DataFrame(found, columns=[*lags, "pm2_5_pred"], index=days.index, dtype=np.float64)
+        return pd.concat([days[keys], scored], axis=1)
+
+    parts = group_partitions(rows)
+    left, right = (df.repartition(parts, by).groupBy(by) for df in (rows, forests))
+    scored = left.cogroup(right).applyInPandas(score, schema)
+    return scored.withColumn("pm2_5_pred", F.nanvl("pm2_5_pred", F.lit(None).cast("double")))
+
+
 def score_grouped(
     rows: DataFrame,
     forests: DataFrame,
@@ -325,16 +364,7 @@ def score_grouped(
         if not features or any(f not in left_pdf.columns for f in features):
             out["pm2_5_pred"] = np.nan
             return out
-        right_pdf = right_pdf.sort_values("tree")
-        forest = [
-            {
-                "feature": np.asarray(r.feature, dtype=np.int64),
-                "threshold": np.asarray(r.threshold, dtype=np.float64),
-                "left": np.asarray(r.left, dtype=np.int64),
-                "value": np.asarray(r.value, dtype=np.float64),
-            }
-            for r in right_pdf.itertuples()
-        ]
+        forest = _loaded(right_pdf)
         X = left_pdf[features].to_numpy(dtype=np.float64)
         ok = ~np.isnan(X).any(axis=1)
         pred = np.full(len(left_pdf), np.nan)

@@ -54,17 +54,3 @@ def join_labels_features(labels: DataFrame, features: DataFrame, suffix: str = "
     clashes = [c for c in features.columns if c in labels.columns and c not in keys]
     right = features.withColumnsRenamed({c: c + suffix for c in clashes}) if clashes else features
     return labels.join(right, keys, "inner")
-
-
-def restore_city(df: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give rows without a ``city`` the city of the label row with the same station and date."""
-    if "city" in df.columns:
-        return df
-    cities = labels.select("station_id", "date", "city").distinct()
-    return df.join(cities, ["station_id", "date"], "left")
-
-
-def select_station(df: DataFrame, station_id: str, city: str | None = None) -> DataFrame:
-    """Rows of one station (and city, when given); ids compare exactly."""
-    out = df.where(F.col("station_id") == station_id)
-    return out if city is None else out.where(F.col("city") == city)

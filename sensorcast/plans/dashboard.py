@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -168,18 +167,13 @@ def chart_series(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_O
     return chart_rows(_rows(spark, source), as_of)
 
 
-def _two_decimals(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: "–" if pd.isna(v) else f"{v:.2f}")
-
-
 def format_figures(summary: DataFrame, stations: DataFrame, now: dt.datetime) -> DataFrame:
     """Display text: MAE to two decimals (binary value rounded to nearest) or an en dash."""
-    two_decimals = F.pandas_udf(_two_decimals, "string")
     names = stations.select("station_id", "display_name")
     return summary.join(names, "station_id", "left").select(
         "station_id",
         F.coalesce(F.col("display_name"), F.col("station_id")).alias("display_name"),
-        two_decimals(F.col("mae")).alias("mae_text"),
+        F.coalesce(F.expr("format_number(mae, '0.00')"), F.lit("–")).alias("mae_text"),
         F.lit(utc_text(now)).alias("updated"),
     )
 

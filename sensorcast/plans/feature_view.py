@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.operators.series import chronological_split
+from sensorcast.plans.ingest import feature_store_v2, label_store_v2
 from sensorcast.plans.training import COMPLETE_FRAME_SQL, station_whitelist
-from sensorcast.schemas import LABEL, ROW_KEY
-from sensorcast.session import read_table, recorded, source_folder
-from sensorcast.sources.stores import BATCH_ORDER, current_features, current_labels
+from sensorcast.schemas import FEATURES, LABEL, ROW_KEY
+from sensorcast.session import recorded, source_folder
+from sensorcast.sources.stores import BATCH_ORDER, current_feature_rows, current_label_rows
 
 VIEW_NAME = "air_quality_fv_multi"
 VIEW_VERSION = 1
@@ -34,13 +35,18 @@ def feature_view(
     name: str = VIEW_NAME,
     version: int = VIEW_VERSION,
     label_columns: Sequence[str] = (LABEL,),
+    appended: bool = False,
 ) -> str:
     """Get or create the named view; returns the registered view name.
 
-    A view that exists keeps the label columns it was made with.
+    A view that exists keeps the label columns it was made with. With ``appended``
+    it serves the version-2 tables with every batch that jobs have added to them,
+    else the landed stores alone.
     """
-    labels = current_labels(read_table(spark, source, "pm25_daily_store"))
-    features = current_features(read_table(spark, source, "weather_daily_store"))
+    if appended:
+        labels, features = label_store_v2(spark, source).current([LABEL]), feature_store_v2(spark, source).current(FEATURES)
+    else:
+        labels, features = current_label_rows(spark, source), current_feature_rows(spark, source)
     registered = f"{name}_v{version}"
     spec = {"name": name, "version": version, "labels": list(label_columns), "keys": ROW_KEY}
     kept = recorded(spark, f"{source_folder(spark, source, 'views')}/{registered}", spec)

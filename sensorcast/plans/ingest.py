@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.scalars import local_day, station_today
@@ -23,6 +25,7 @@ from sensorcast.schemas import (
     FEATURE_STORE,
     FEATURES,
     HOURLY_VARIABLES,
+    LABEL,
     LABEL_STORE,
     LABELS_V1,
     WEATHER_V1,
@@ -35,7 +38,10 @@ from sensorcast.sources.stores import (
     CURRENT_FEATURE_ROWS_SQL,
     CURRENT_LABEL_ROWS_SQL,
     FeatureTable,
+    current_feature_rows,
+    current_label_rows,
     feature_table,
+    landed_store,
 )
 
 DEFAULT_NOW = dt.datetime(2026, 5, 1, 0, 0, tzinfo=dt.timezone.utc)
@@ -162,20 +168,20 @@ class BackfillResult:
     labels: DataFrame
     rejects: DataFrame
     label_sources: DataFrame
-    feature_batch_id: int
+    feature_batch_id: int | None
     label_batch_id: int | None
 
 
 def feature_store_v2(spark: SparkSession, source: str) -> FeatureTable:
     """The version-2 feature table of ``source``: the landed store plus appended batches."""
-    base = [f"{source.rstrip('/')}/weather_daily_store.parquet"]
-    return feature_table(spark, source, "weather_daily_forecast", 2, ["city", "station_id"], "date", FEATURE_STORE, base)
+    landed = landed_store(spark, source, "weather_daily_store")
+    return feature_table(spark, source, "weather_daily_forecast", 2, ["city", "station_id"], "date", FEATURE_STORE, landed)
 
 
 def label_store_v2(spark: SparkSession, source: str) -> FeatureTable:
     """The version-2 label table of ``source``: the landed store plus appended batches."""
-    base = [f"{source.rstrip('/')}/pm25_daily_store.parquet"]
-    return feature_table(spark, source, "air_quality_daily", 2, ["city", "station_id"], "date", LABEL_STORE, base)
+    landed = landed_store(spark, source, "pm25_daily_store")
+    return feature_table(spark, source, "air_quality_daily", 2, ["city", "station_id"], "date", LABEL_STORE, landed)
 
 
 def backfill(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -> BackfillResult:
@@ -194,30 +200,23 @@ def backfill(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -
     features = backfill_features(payloads, stations)
     labels = daily_labels(stations, lines)
 
-    feature_store = feature_store_v2(spark, source)
-    feature_batch = feature_store.batch_id_for(features, now)
-    feature_store.upsert(features, feature_batch, now)
-
-    label_store = label_store_v2(spark, source)
-    label_batch = label_store.batch_id_for(labels, now)
-    wrote = label_store.upsert(labels, label_batch, now)
+    feature_batch = feature_store_v2(spark, source).append(features, now)
+    label_batch = label_store_v2(spark, source).append(labels, now)
     return BackfillResult(
         features=features,
         labels=labels,
         rejects=P.reject_requests(payloads),
         label_sources=station_sources(stations, lines).select("station_id", "status", "time_column", "value_column"),
         feature_batch_id=feature_batch,
-        label_batch_id=label_batch if wrote else None,
+        label_batch_id=label_batch,
     )
 
 
 def backfill_feature_tables(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The daily version-2 feature rows written by a backfill run."""
     result = backfill(spark, source, now)
-    batch = feature_store_v2(spark, source).stored().where(F.col("batch_id") == result.feature_batch_id)
-    return batch.where(F.col("written_at") == F.lit(now).cast("timestamp")).select(
-        "city", "station_id", "date", *FEATURES
-    )
+    batch = feature_store_v2(spark, source).batch(result.feature_batch_id, now)
+    return batch.select("city", "station_id", "date", *FEATURES)
 
 
 def upsert_daily_features(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -225,7 +224,7 @@ def upsert_daily_features(spark: SparkSession, source: str, now: dt.datetime = D
     stations = read_table(spark, source, "stations")
     batch = backfill_features(read_table(spark, source, "payloads"), stations)
     store = feature_store_v2(spark, source)
-    store.upsert(batch, store.batch_id_for(batch, now), now)
+    store.append(batch, now)
     return store.current(FEATURES).select("city", "station_id", "date", *FEATURES)
 
 
@@ -234,7 +233,7 @@ def upsert_daily_labels(spark: SparkSession, source: str, now: dt.datetime = DEF
     stations = read_table(spark, source, "stations")
     batch = daily_labels(stations, read_table(spark, source, "sensor_lines"))
     store = label_store_v2(spark, source)
-    store.upsert(batch, store.batch_id_for(batch, now), now)
+    store.append(batch, now)
     return store.current(["pm2_5"]).select("city", "station_id", "date", "pm2_5")
 
 
@@ -280,7 +279,7 @@ def apply_daily_batch(
         (label_store_v1(spark, source), reading_rows(payloads)),
         (weather_store_v1(spark, source), weather_rows(payloads)),
     ):
-        store.upsert(rows, store.batch_id_for(rows, written_at), written_at)
+        store.append(rows, written_at)
 
 
 def daily_increment(spark: SparkSession, source: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -300,6 +299,31 @@ def daily_run_rejects(spark: SparkSession, source: str) -> DataFrame:
     return daily_rejects(read_table(spark, source, "payloads"))
 
 
+def missing_ranges(labels: DataFrame, features: DataFrame) -> DataFrame:
+    """Runs of consecutive label days that lack complete features: station_id, start_date, end_date, days, absent_days.
+
+    ``absent_days`` have no feature row at all; the others have one with nulls.
+    """
+    complete = reduce(and_, (F.col(c).isNotNull() for c in FEATURES))
+    covered = features.groupBy("station_id", "date").agg(F.bool_or(complete).alias("covered"))
+    wanted = labels.where(F.col(LABEL).isNotNull()).select("station_id", "date").distinct()
+    open_days = wanted.join(covered, ["station_id", "date"], "left").where("not coalesce(covered, false)")
+    # In a run of consecutive days, the date less its rank stays the same.
+    rank = F.row_number().over(Window.partitionBy("station_id").orderBy("date"))
+    runs = open_days.withColumn("run", F.date_sub("date", rank)).groupBy("station_id", "run")
+    return runs.agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").alias("days"),
+        F.count_if(F.col("covered").isNull()).alias("absent_days"),
+    ).drop("run")
+
+
+def refetch_ranges(spark: SparkSession, source: str) -> DataFrame:
+    """Date ranges of each station to request from the feeds again, which the backfill window no longer reaches."""
+    return missing_ranges(current_label_rows(spark, source), current_feature_rows(spark, source))
+
+
 # Reference SQL (DuckDB) for the ingest jobs, at the default clock.
 _NOW_SQL = "TIMESTAMPTZ '2026-05-01 00:00:00+00'"
 _AS_OF_SQL = "DATE '2026-05-01'"
@@ -374,3 +398,15 @@ DAILY_INCREMENT_SQL = f"""
 SELECT station_id, date, pm2_5 FROM ({P.DECODE_CURRENT_READING_SQL}) WHERE date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY fetched_at DESC, payload_id DESC) = 1
 """
+
+REFETCH_RANGES_SQL = f"""
+WITH l AS (SELECT DISTINCT station_id, date FROM ({CURRENT_LABEL_ROWS_SQL}) WHERE pm2_5 IS NOT NULL),
+f AS (
+    SELECT station_id, date, bool_or({" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)}) AS covered
+    FROM ({CURRENT_FEATURE_ROWS_SQL}) GROUP BY station_id, date),
+u AS (
+    SELECT station_id, date, f.covered IS NULL AS absent, date - CAST(row_number() OVER (PARTITION BY station_id ORDER BY date) AS INTEGER) AS run
+    FROM l LEFT JOIN f USING (station_id, date) WHERE f.covered IS NOT TRUE)
+SELECT station_id, min(date) AS start_date, max(date) AS end_date, count(*) AS days, count(*) FILTER (WHERE absent) AS absent_days
+FROM u GROUP BY station_id, run
+"""

@@ -13,8 +13,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-import time
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sensorcast.operators.forest import fit_grouped, score_grouped
 from sensorcast.operators.latest import latest_per_key
-from sensorcast.operators.series import last_n_dates
+from sensorcast.operators.series import chronological_split, last_n_dates
 from sensorcast.plans.training import (
     COMPLETE_FRAME_SQL,
     LAG_FEATURES_SQL,
@@ -35,12 +33,12 @@ from sensorcast.plans.training import (
 )
 from sensorcast.functions.scalars import train_cutoff
 from sensorcast.schemas import FEATURES, LABEL, LAG_COLUMNS, ROW_KEY
-from sensorcast.session import children, read_table, source_folder, stored_columns
+from sensorcast.session import children, new_run, read_table, source_folder, stored_columns
 from sensorcast.sources.stores import (
     CURRENT_FEATURE_ROWS_SQL,
     CURRENT_LABEL_ROWS_SQL,
-    current_features,
-    current_labels,
+    current_feature_rows,
+    current_label_rows,
 )
 
 BASELINE = "rf"
@@ -53,31 +51,38 @@ AHEAD_DAYS = 7
 
 
 class ModelStore:
-    """Forests of one source: per variant and fit a tree table and a model index, as parquet.
+    """Registry of the forests of one source: per variant and fit a tree table and a model index, as parquet.
 
     Each fit has a folder of its own, so a new one never touches the files of an
-    earlier one. The index is written last: a fit without it is not complete.
+    earlier one. Its name tells when the newest rows it was learnt from were
+    written, and a digest of their state: a job finds the fit made from exactly
+    the data it sees, or the last one made from older data. The index is written
+    last: a fit without it is not complete.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, until: int = 0, digest: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.state = f"{until:020d}-{digest}"
 
-    def newest(self, variant: str) -> str | None:
-        """Folder of the latest complete fit of ``variant``."""
+    def _newest(self, variant: str, wanted: Callable[[str], bool]) -> str | None:
         folder = f"{self.root}/{variant}"
-        fits = (f"{folder}/{name}" for name in reversed(children(self.spark, folder)))
+        fits = (f"{folder}/{name}" for name in reversed(children(self.spark, folder)) if wanted(name))
         return next((fit for fit in fits if "_SUCCESS" in children(self.spark, f"{fit}/index")), None)
 
+    def newest(self, variant: str) -> str | None:
+        """Folder of the latest complete fit of ``variant`` on this store's data."""
+        return self._newest(variant, lambda name: name.startswith(f"{self.state}-"))
+
     def exists(self, variant: str) -> bool:
-        """Whether a complete fit of ``variant`` is stored."""
+        """Whether a complete fit of ``variant`` on this store's data is stored."""
         return self.newest(variant) is not None
 
     def save(
         self, variant: str, trees: DataFrame, index: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, DataFrame]:
         """Store the trees, then the index that ``index`` makes of the stored trees; returns both as ``load`` does."""
-        fit = f"{self.root}/{variant}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        fit = new_run(f"{self.root}/{variant}").replace(f"/{variant}/", f"/{variant}/{self.state}-")
         trees.write.parquet(f"{fit}/trees")
         index(self.spark.read.parquet(f"{fit}/trees")).write.parquet(f"{fit}/index")
         return self._read(fit)
@@ -89,6 +94,12 @@ class ModelStore:
             raise ValueError(f"no {variant} models are stored under {self.root}")
         return self._read(fit)
 
+    def load_before(self, variant: str, when: dt.datetime) -> tuple[DataFrame, DataFrame] | None:
+        """As ``load``, for the latest fit on data written before ``when``, whatever has landed since; None without one."""
+        clock = int(when.timestamp() * 1_000_000)
+        fit = self._newest(variant, lambda name: int(name[:20]) < clock)
+        return fit and self._read(fit)
+
     def _read(self, fit: str) -> tuple[DataFrame, DataFrame]:
         index = self.spark.read.parquet(f"{fit}/index").withColumn(
             "features", F.coalesce(F.col("features"), F.array().cast("array<string>"))
@@ -96,15 +107,20 @@ class ModelStore:
         return index, self.spark.read.parquet(f"{fit}/trees")
 
 
-def model_store(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> ModelStore:
-    """The models fitted on what the stored tables of ``source`` hold now (and on a station whitelist, when given).
+def model_store(
+    spark: SparkSession, source: str, stations: Sequence[str] | None = None, tables: Sequence[DataFrame] | None = None
+) -> ModelStore:
+    """The models of ``source`` (of a station whitelist, when given), seen from the present state of ``tables``.
 
-    A newly landed batch leads to another store, so models older than the data are not used again.
+    These are the stored rows that a fit learns from, by default the landed stores.
     """
-    state = [F.max("batch_id"), F.max("written_at").cast("string"), F.count(F.lit(1))]
-    tables = [read_table(spark, source, name).agg(*state).first() for name in ("weather_daily_store", "pm25_daily_store")]
-    tag = hashlib.sha256(json.dumps([sorted(stations or []), *map(list, tables)]).encode()).hexdigest()[:16]
-    return ModelStore(spark, f"{source_folder(spark, source, 'models')}/{tag}")
+    if tables is None:
+        tables = [read_table(spark, source, name) for name in ("weather_daily_store", "pm25_daily_store")]
+    state = [F.max("batch_id"), F.unix_micros(F.max("written_at")), F.count(F.lit(1))]
+    states = [list(table.agg(*state).first()) for table in tables]
+    digest = hashlib.sha256(json.dumps(states).encode()).hexdigest()[:16]
+    of = hashlib.sha256(json.dumps(sorted(stations)).encode()).hexdigest()[:16] if stations else "all"
+    return ModelStore(spark, f"{source_folder(spark, source, 'models')}/{of}", max(s[1] or 0 for s in states), digest)
 
 
 def _eligible(rows: DataFrame, minimum: int) -> DataFrame:
@@ -129,17 +145,19 @@ def _index(trees: DataFrame, variant: str, features: Sequence[str], uses_lag: bo
 
 
 def fit_baseline(
-    spark: SparkSession, source: str, stations: Sequence[str] | None = None, frame: DataFrame | None = None
+    spark: SparkSession,
+    source: str,
+    stations: Sequence[str] | None = None,
+    frame: DataFrame | None = None,
+    store: ModelStore | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit and store the baseline forest of every station with at least 10 training rows."""
-    from sensorcast.operators.series import chronological_split
-
     if frame is None:
         frame = chronological_split(complete_frame(spark, source, stations))
     features = numeric_features(frame)
     train = _eligible(frame.where(F.col("is_train")), MIN_TRAIN_ROWS)
     trees = _with_features(fit_grouped(train, features, LABEL, TREES, SEED), features)
-    store = model_store(spark, source, stations)
+    store = store or model_store(spark, source, stations)
     return store.save(BASELINE, trees, lambda saved: _index(saved, BASELINE, features, False))
 
 
@@ -201,8 +219,6 @@ def score_frame(rows: DataFrame, models: tuple[DataFrame, DataFrame]) -> DataFra
 
 
 def _split_frame(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> DataFrame:
-    from sensorcast.operators.series import chronological_split
-
     return chronological_split(complete_frame(spark, source, stations))
 
 
@@ -280,7 +296,7 @@ def scoring_window(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, back: int = BACK_DAYS, ahead: int = AHEAD_DAYS
 ) -> DataFrame:
     """Current feature rows of the hindcast-plus-forecast window around as_of."""
-    features = current_features(read_table(spark, source, "weather_daily_store"))
+    features = current_feature_rows(spark, source)
     return current_window(features, as_of, back, ahead)
 
 
@@ -292,32 +308,41 @@ def truth_rows(labels: DataFrame, as_of: dt.date, back: int = BACK_DAYS) -> Data
 
 def truth_window(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, back: int = BACK_DAYS) -> DataFrame:
     """Observed daily PM2.5 of the hindcast days before as_of."""
-    labels = current_labels(read_table(spark, source, "pm25_daily_store"))
+    labels = current_label_rows(spark, source)
     return truth_rows(labels, as_of, back)
 
 
 def forecast(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Hindcast and forecast rows for every station with a model, with observed truth attached."""
     models = baseline_models(spark, source)
-    window = scoring_window(spark, source, as_of).join(models[0].select("station_id"), "station_id", "left_semi")
-    scored = score_frame(window, models)
-    truth = truth_window(spark, source, as_of)
+    return predict_window(models, scoring_window(spark, source, as_of), truth_window(spark, source, as_of))
+
+
+def predict_window(models: tuple[DataFrame, DataFrame], window: DataFrame, truth: DataFrame) -> DataFrame:
+    """The rows of ``window`` that have a model, predicted, with the truth that is known."""
+    scored = score_frame(window.join(models[0].select("station_id"), "station_id", "left_semi"), models)
     joined = scored.join(truth, ["city", "station_id", "date"], "left")
     return joined.select("date", "pm2_5_pred", "pm2_5_true", "city", "station_id")
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """One date-ordered CSV per station: date,pm2_5_pred,pm2_5_true,city,station_id; null truth is empty."""
+def write_predictions(predictions: DataFrame, folder: str) -> DataFrame:
+    """Write one date-ordered CSV per station to a new folder below ``folder`` and read the rows back from there.
+
+    The columns are date,pm2_5_pred,pm2_5_true,city,station_id; null truth is empty.
+    Earlier runs keep their folders, so what was read from them stays readable.
+    """
+    path = new_run(folder)
     out = predictions.withColumn("station", F.col("station_id"))
     (
         out.repartition("station")
         .sortWithinPartitions("station", "date")
         .select("date", "pm2_5_pred", "pm2_5_true", "city", "station_id", "station")
-        .write.mode("overwrite")
-        .partitionBy("station")
+        .write.partitionBy("station")
         .option("header", True)
         .csv(path)
     )
+    columns = "date date, pm2_5_pred double, pm2_5_true double, city string, station_id string, station string"
+    return predictions.sparkSession.read.option("header", True).schema(columns).csv(path).drop("station")
 
 
 def forecast_report(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -341,11 +366,7 @@ def forecast_report(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_A
 def forecast_stations(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Score the window of every station with its own model, write per-station CSVs, return the rows."""
     predictions = forecast(spark, source, as_of)
-    path = f"{source_folder(spark, source, 'predictions')}/{as_of.isoformat()}"
-    write_predictions(predictions, path)
-    return spark.read.option("header", True).schema(
-        "date date, pm2_5_pred double, pm2_5_true double, city string, station_id string, station string"
-    ).csv(path).drop("station")
+    return write_predictions(predictions, f"{source_folder(spark, source, 'predictions')}/{as_of.isoformat()}")
 
 
 def score_stations(spark: SparkSession, source: str, variant: str = BASELINE) -> DataFrame:
@@ -357,7 +378,7 @@ def score_stations(spark: SparkSession, source: str, variant: str = BASELINE) ->
     models = baseline_models(spark, source) if variant == BASELINE else lag_models(spark, source)
     index, _ = models
     usable = reconciled(spark, source).where((F.col("variant") == variant) & (F.col("status") == "ok"))
-    rows = current_features(read_table(spark, source, "weather_daily_store")).join(
+    rows = current_feature_rows(spark, source).join(
         usable.select("station_id"), "station_id", "left_semi"
     )
     scored = score_frame(rows, models)
@@ -517,7 +538,7 @@ def write_report(report: DataFrame, path: str) -> bool:
     if report.isEmpty():
         return False
     renamed = report.withColumnsRenamed(REPORT_HEADERS)
-    renamed.orderBy("station_id").write.mode("overwrite").option("header", True).csv(path)
+    renamed.orderBy("station_id").write.option("header", True).csv(path)
     return True
 
 
@@ -537,10 +558,10 @@ def lag_vs_baseline_report(spark: SparkSession, source: str) -> DataFrame:
     """Compare baseline and lag forests per station and write the report CSV when it has rows.
 
     The report is computed once, into a parquet table; the CSV and the
-    returned rows are read from that table.
+    returned rows are read from that table. Each run has a folder of its own.
     """
-    folder = source_folder(spark, source, "reports")
-    lag_report(spark, source).write.mode("overwrite").parquet(f"{folder}/lag_report_table")
+    folder = new_run(f"{source_folder(spark, source, 'reports')}/lag_report")
+    lag_report(spark, source).write.parquet(f"{folder}/lag_report_table")
     report = spark.read.parquet(f"{folder}/lag_report_table")
     write_report(report, f"{folder}/lag_report")
     return report

@@ -17,12 +17,11 @@ from sensorcast.functions.scalars import train_cutoff
 from sensorcast.operators.joins import join_labels_features
 from sensorcast.operators.series import add_row_lags, chronological_split, last_n_dates as _last_n
 from sensorcast.schemas import FEATURES, LABEL, LAG_COLUMNS, ROW_KEY
-from sensorcast.session import read_table
 from sensorcast.sources.stores import (
     CURRENT_FEATURE_ROWS_SQL,
     CURRENT_LABEL_ROWS_SQL,
-    current_features,
-    current_labels,
+    current_feature_rows,
+    current_label_rows,
 )
 
 # Eligibility thresholds (training rows needed to fit, or to compare, a model).
@@ -58,8 +57,8 @@ def joined_frame(labels: DataFrame, features: DataFrame, stations: Sequence[str]
 
 def complete_frame(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> DataFrame:
     """Current labels joined to current features of ``source``, complete rows only."""
-    labels = current_labels(read_table(spark, source, "pm25_daily_store"))
-    features = current_features(read_table(spark, source, "weather_daily_store"))
+    labels = current_label_rows(spark, source)
+    features = current_feature_rows(spark, source)
     return joined_frame(labels, features, stations)
 
 
@@ -148,14 +147,14 @@ def coverage(labels: DataFrame, features: DataFrame) -> DataFrame:
 
 def store_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Per station, the date range and day count of labels, features and their overlap."""
-    labels = current_labels(read_table(spark, source, "pm25_daily_store"))
-    features = current_features(read_table(spark, source, "weather_daily_store"))
+    labels = current_label_rows(spark, source)
+    features = current_feature_rows(spark, source)
     return coverage(labels, features)
 
 
 def date_spine(spark: SparkSession, source: str) -> DataFrame:
     """Every day from each station's first to last current label, flagging days without one."""
-    labels = current_labels(read_table(spark, source, "pm25_daily_store"))
+    labels = current_label_rows(spark, source)
     days = labels.where(F.col(LABEL).isNotNull()).select("station_id", "date").distinct()
     bounds = days.groupBy("station_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     spine = bounds.select("station_id", F.explode(F.sequence("lo", "hi")).alias("date"))

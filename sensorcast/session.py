@@ -7,6 +7,8 @@ import json
 import os
 import re
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +58,54 @@ def stored_columns(spark: SparkSession, source: str, name: str) -> list[str]:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder``, in whichever file system it lies; none if there is no such folder."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in files.listStatus(where)) if files.exists(where) else []
+    system, make = _files(spark, folder)
+    where = make(folder)
+    return sorted(s.getPath().getName() for s in system.listStatus(where)) if system.exists(where) else []
+
+
+def _files(spark: SparkSession, folder: str):
+    """The Hadoop file system that holds ``folder``, and a function making its paths."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(folder).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every data file at or below ``path`` with its length and time of change; hidden files don't count."""
+    system, make = _files(spark, path)
+    found = {}
+    if system.exists(make(path)):
+        listed = system.listFiles(make(path), True)
+        while listed.hasNext():
+            status = listed.next()
+            name = status.getPath().toString()
+            if status.getPath().getName()[0] not in "._":
+                found[name] = f"{status.getLen()}-{status.getModificationTime()}"
+    return found
+
+
+def move(spark: SparkSession, folder: str, to: str) -> None:
+    """Give ``folder`` its final name in one step; the name must be free."""
+    system, make = _files(spark, folder)
+    system.mkdirs(make(to).getParent())
+    if system.exists(make(to)) or not system.rename(make(folder), make(to)):
+        raise OSError(f"could not move {folder} to {to}")
+
+
+def drop_draft(spark: SparkSession, draft: str) -> None:
+    """Delete a folder that the caller has just written and no longer needs."""
+    system, make = _files(spark, draft)
+    system.delete(make(draft), True)
+
+
+def new_run(folder: str) -> str:
+    """A folder of its own for one run of a job below ``folder``; names sort by time."""
+    return f"{folder.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, folder: str, last: str = "") -> str | None:
+    """The newest run below ``folder`` that is complete: its table ``last``, written at the end, is there."""
+    runs = (f"{folder.rstrip('/')}/{name}" for name in reversed(children(spark, folder)))
+    return next((run for run in runs if "_SUCCESS" in children(spark, f"{run}/{last}".rstrip("/"))), None)
 
 
 def recorded(spark: SparkSession, folder: str, spec: dict) -> dict:

@@ -34,17 +34,6 @@ _DAILY = _series_schema("daily", DAILY_WEATHER_VARIABLES)
 _NUMERIC_V = r'"v"\s*:\s*-?[0-9]'
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Rows delivered twice (same ``payload_id``) count once.
-
-    Copies are identical rows, so jobs that pick one row per request or per
-    day already count them once; this full de-duplication is kept for callers
-    that need every payload exactly once. It shuffles whole bodies, so the
-    decoders below avoid it and de-duplicate small extracted columns instead.
-    """
-    return payloads.dropDuplicates(["payload_id"])
-
-
 def _top_keys(body: Column) -> Column:
     return F.coalesce(F.json_object_keys(body), F.array().cast("array<string>"))
 

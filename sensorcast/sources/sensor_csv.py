@@ -50,11 +50,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
         "fields",
         _first_index(names, TIME_ALIASES).alias("time_index"),
         _first_index(names, PM25_ALIASES).alias("value_index"),
+        _first_index(names, ["unit"]).alias("unit_index"),
     )
     return with_index.select(
         "path",
         "time_index",
         "value_index",
+        "unit_index",
         F.get(F.col("fields"), F.col("time_index")).alias("time_column"),
         F.get(F.col("fields"), F.col("value_index")).alias("value_column"),
     )
@@ -81,6 +83,7 @@ def station_sources(stations: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(usable, F.col("value_column")).alias("value_column"),
         F.when(usable, F.col("time_index")).alias("time_index"),
         F.when(usable, F.col("value_index")).alias("value_index"),
+        F.when(usable, F.col("unit_index")).alias("unit_index"),
     )
 
 
@@ -88,12 +91,13 @@ def classified_lines(stations: DataFrame, lines: DataFrame, salts: int = SALTS)
     """Data lines of usable files with their parsed day and value, or the reason they fail.
 
     ``reason`` is ``blank`` (empty or white space only), ``bad_time`` or
-    ``bad_value``, first failing test first; null for a kept line.
+    ``bad_value``, first failing test first; null for a kept line. ``time`` and
+    ``unit`` are the texts of those fields; a file without a unit column has a null unit.
     """
     usable_files = (
         station_sources(stations, lines)
         .where(F.col("status") == "ok")
-        .select(F.col("sensor_csv").alias("path"), "time_index", "value_index")
+        .select(F.col("sensor_csv").alias("path"), "time_index", "value_index", "unit_index")
         .dropDuplicates(["path"])
     )
     data = lines.where(F.col("line_no") > 0)
@@ -105,6 +109,7 @@ def classified_lines(stations: DataFrame, lines: DataFrame, salts: int = SALTS)
         "line_no",
         "time_index",
         "value_index",
+        "unit_index",
         _without_replacement_chars(F.col("text")).alias("_text"),
     ).select("*", csv_fields(F.col("_text")).alias("_fields"))
     picked = split.select(
@@ -114,6 +119,7 @@ def classified_lines(stations: DataFrame, lines: DataFrame, salts: int = SALTS)
         (F.trim(F.col("_text"), F.lit(_WHITESPACE)) == "").alias("_blank"),
         F.get(F.col("_fields"), F.col("time_index")).alias("_time"),
         F.get(F.col("_fields"), F.col("value_index")).alias("_value"),
+        F.get(F.col("_fields"), F.col("unit_index")).alias("unit"),
     )
     parsed = picked.select(
         "line_id",
@@ -122,6 +128,8 @@ def classified_lines(stations: DataFrame, lines: DataFrame, salts: int = SALTS)
         "_blank",
         parse_sensor_day(F.col("_time")).alias("date"),
         parse_decimal(F.col("_value")).alias("pm2_5"),
+        F.col("_time").alias("time"),
+        "unit",
     )
     reason = (
         F.when(F.col("_blank"), "blank")
@@ -167,6 +175,52 @@ def sensor_line_quarantine(spark: SparkSession, source: str) -> DataFrame:
     return dropped.select("line_id", "path", "line_no", "reason")
 
 
+def site_spread(stations: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per station and written hour, how far the readings of its co-located units lie apart.
+
+    Only files with a ``unit`` column count, and of them the kept lines with a
+    clock time and a unit. A unit's value is the mean of its readings in the hour.
+    Readings are first added up per unit, within tasks, so a site with a large
+    share of all lines reaches the comparison as one row for each unit and hour.
+    """
+    clock = F.regexp_extract(F.trim("time"), r"^[^ T]+[ T]([0-9]{1,2}):", 1)
+    read = classified_lines(stations, lines).where("reason is null").select(
+        "path",
+        F.when(clock != "", F.timestamp_add("HOUR", clock.try_cast("int"), F.col("date").cast("timestamp_ntz"))).alias("hour"),
+        F.trim("unit", F.lit(_WHITESPACE)).alias("unit"),
+        "pm2_5",
+    )
+    each = read.where("hour is not null and unit != ''").groupBy("path", "hour", "unit").agg(
+        F.count("*").alias("readings"), F.avg("pm2_5").alias("value")
+    )
+    site = each.groupBy("path", "hour").agg(
+        F.sum("readings").alias("readings"),
+        F.count("*").alias("units"),
+        F.min(F.struct("value", "unit")).alias("low"),
+        F.min(F.struct(-F.col("value"), "unit")).alias("high"),
+        F.max("value").alias("highest"),
+        F.percentile("value", F.lit(0.5)).alias("median"),
+    )
+    owners = stations.select("station_id", F.col("sensor_csv").alias("path"))
+    return site.join(owners, "path").select(
+        "station_id",
+        "hour",
+        "readings",
+        "units",
+        F.col("low.value").alias("lowest"),
+        "highest",
+        "median",
+        (F.col("highest") - F.col("low.value")).alias("spread"),
+        F.col("low.unit").alias("low_unit"),
+        F.col("high.unit").alias("high_unit"),
+    )
+
+
+def sensor_site_spread(spark: SparkSession, source: str) -> DataFrame:
+    """Hourly spread between the units of each site of ``source``, to find faulty units; see ``site_spread``."""
+    return site_spread(read_table(spark, source, "stations"), read_table(spark, source, "sensor_lines"))
+
+
 def _alias_list_sql(aliases: list[str]) -> str:
     return "[" + ", ".join("'" + a + "'" for a in aliases) + "]"
 
@@ -238,3 +292,20 @@ SENSOR_LINE_QUARANTINE_SQL = f"""
 WITH {SENSOR_BASE_SQL}
 SELECT line_id, path, line_no, reason FROM classified WHERE reason IS NOT NULL
 """
+
+SENSOR_SITE_SPREAD_SQL = f"""
+WITH {SENSOR_BASE_SQL},
+units AS (SELECT path, list_position(list_transform(fields, lambda x: lower(x)), 'unit') AS ui FROM hdr),
+r AS (
+    SELECT p.path, trim(p.f[u.ui], ' \t\r\n') AS unit, c.pm2_5,
+        c.date + to_hours(TRY_CAST(regexp_extract(trim(p.f[p.ti + 1]), '^[^ T]+[ T]([0-9]{{1,2}}):', 1) AS INTEGER)) AS hour
+    FROM parsed p JOIN classified c USING (line_id) JOIN units u ON p.path = u.path
+    WHERE c.reason IS NULL AND u.ui > 0),
+e AS (
+    SELECT path, hour, unit, count(*) AS readings, avg(pm2_5) AS value
+    FROM r WHERE hour IS NOT NULL AND unit <> '' GROUP BY path, hour, unit)
+SELECT s.station_id, e.hour, sum(readings) AS readings, count(*) AS units, min(value) AS lowest, max(value) AS highest,
+    median(value) AS median, max(value) - min(value) AS spread,
+    first(unit ORDER BY value, unit) AS low_unit, first(unit ORDER BY value DESC, unit) AS high_unit
+FROM e JOIN stations s ON s.sensor_csv = e.path GROUP BY s.station_id, e.hour
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -35,3 +36,17 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture()
+def copied(tmp_path):
+    """Copies a folder of landed tables to a fresh, writable one, so stored batches start empty."""
+
+    def copy(source: str) -> str:
+        folder = tempfile.mkdtemp(dir=tmp_path)
+        for name in os.listdir(source):
+            # Only the contents: the given tables may be read-only.
+            shutil.copyfile(os.path.join(source, name), os.path.join(folder, name))
+        return folder
+
+    return copy

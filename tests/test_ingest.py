@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,12 +18,8 @@ def source(request, data_root):
 
 
 @pytest.fixture()
-def private_source(source):
-    """A copy of the landed tables under a fresh folder, so stored batches start empty."""
-    folder = tempfile.mkdtemp(prefix="sensorcast-src-")
-    for name in os.listdir(source):
-        shutil.copy(os.path.join(source, name), folder)
-    return folder
+def private_source(source, copied):
+    return copied(source)
 
 
 @pytest.mark.parametrize(
@@ -72,14 +66,13 @@ def test_daily_run_rejects_are_current_or_daily(spark, source):
         (ingest.daily_increment, ingest.DAILY_INCREMENT_SQL),
     ],
 )
-def test_a_later_run_takes_what_has_landed_since(spark, data_root, tmp_path, job, sql):
-    landed = tmp_path / "landed"
-    shutil.copytree(f"{data_root}/sf0.001", landed)
-    payloads = pq.read_table(landed / "payloads.parquet")
-    pq.write_table(payloads.slice(0, payloads.num_rows // 2), landed / "payloads.parquet")
-    early = job(spark, str(landed))
+def test_a_later_run_takes_what_has_landed_since(spark, data_root, copied, job, sql):
+    landed = copied(f"{data_root}/sf0.001")
+    payloads = pq.read_table(f"{landed}/payloads.parquet")
+    pq.write_table(payloads.slice(0, payloads.num_rows // 2), f"{landed}/payloads.parquet")
+    early = job(spark, landed)
     early = rows_of_spark(early, early.columns)
-    pq.write_table(payloads, landed / "payloads.parquet")
-    late = job(spark, str(landed))
+    pq.write_table(payloads, f"{landed}/payloads.parquet")
+    late = job(spark, landed)
     assert rows_of_spark(late, late.columns) != early
-    assert_same(late, duck(str(landed)), sql)
+    assert_same(late, duck(landed), sql)

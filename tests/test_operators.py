@@ -103,19 +103,6 @@ def test_station_today_uses_the_station_zone(spark):
     assert got == [dt.date(2026, 5, 1), dt.date(2026, 4, 30), dt.date(2026, 5, 1)]
 
 
-def test_restore_city_and_select_station(spark):
-    from sensorcast.operators.joins import restore_city, select_station
-    from sensorcast.sources.stores import union_batches
-    from sensorcast.schemas import LABEL_STORE
-
-    labels = spark.createDataFrame([("C", "s", dt.date(2026, 1, 1))], "city string, station_id string, date date")
-    rows = spark.createDataFrame([("s", dt.date(2026, 1, 1), 1.0)], "station_id string, date date, v double")
-    assert restore_city(rows, labels).collect()[0].city == "C"
-    assert select_station(restore_city(rows, labels), "s", "C").count() == 1
-    assert select_station(restore_city(rows, labels), "S").count() == 0
-    assert union_batches(spark, [], LABEL_STORE).count() == 0
-
-
 def test_utc_naive_keeps_the_instant_in_any_session_zone(spark):
     from sensorcast.functions.scalars import utc_naive
 

@@ -25,10 +25,10 @@ def test_rows_landed_between_two_runs_are_stored(spark, tmp_path):
     ids = []
     for rows in ([first], [first], [first, second], [(*first[:2], 6.0), second], [(*first[:2], None), second]):
         batch = spark.createDataFrame(rows, schema)
-        ids.append(table.batch_id_for(batch, now))
-        assert table.upsert(batch, ids[-1], now)
+        ids.append(table.append(batch, now))
         assert {(r.station_id, r.date, r.pm2_5) for r in table.current(["pm2_5"]).collect()} == set(rows)
     assert ids == [0, 0, 1, 2, 3]
+    assert table.append(batch.where("false"), now) is None
 
 
 def test_refit_keeps_the_files_of_the_earlier_fit(spark, tmp_path):
