@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorcast.plans import dashboard, feature_view, ingest, lag_forecast, models, monitoring, renewal, training
+from sensorcast.plans import dashboard, feature_view, ingest, lag_forecast, models, monitoring, refits, renewal, training
 from sensorcast.sources import payloads, prediction_files, sensor_csv, stations, stores
+from sensorcast.streaming import alerts
 from sensorcast.streaming import ingest as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +29,7 @@ JOBS: dict[str, Job] = {
     "daily_run_rejects": ingest.daily_run_rejects,
     "incremental_ingest_stream": streaming.incremental_ingest_stream,
     "refetch_ranges": ingest.refetch_ranges,
+    "band_change_alerts": alerts.band_change_alerts,
     # sensor files and stations
     "sensor_daily_labels": sensor_csv.sensor_daily_labels,
     "sensor_file_status": sensor_csv.sensor_file_status,
@@ -63,6 +65,9 @@ JOBS: dict[str, Job] = {
     "refresh_forecasts": renewal.refresh_forecasts,
     "forecast_error_by_lead": monitoring.forecast_error_by_lead,
     "station_drift": monitoring.station_drift,
+    "rolling_refit_backtest": refits.rolling_refit_backtest,
+    "train_with_live_readings": refits.train_with_live_readings,
+    "forecast_unmodelled_stations": refits.forecast_unmodelled_stations,
     "lag_forecast_recursive": lag_forecast.lag_forecast_recursive,
     "backtest_station_models": models.backtest_station_models,
     "lag_vs_baseline_report": models.lag_vs_baseline_report,

@@ -315,7 +315,7 @@ def score_stepwise(rows: DataFrame, forests: DataFrame, lags: Sequence[str], key
     def score(days: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values("step")
         if days.empty or trees.empty:
-            return pd.DataFrame({f.name: [] for f in schema})
+            return pd.DataFrame(columns=schema.names, dtype=object)
         forest, features = _loaded(trees), list(trees["features"].iloc[0])
         known = days[[f for f in features if f not in lags]].astype(np.float64)
         state, found = days[lags].iloc[0].to_list(), []

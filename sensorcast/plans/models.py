@@ -123,17 +123,17 @@ def model_store(
     return ModelStore(spark, f"{source_folder(spark, source, 'models')}/{of}", max(s[1] or 0 for s in states), digest)
 
 
-def _eligible(rows: DataFrame, minimum: int) -> DataFrame:
+def eligible(rows: DataFrame, minimum: int) -> DataFrame:
     counted = rows.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("station_id")))
     return counted.where(F.col("_k") >= minimum).drop("_k")
 
 
-def _with_features(trees: DataFrame, features: Sequence[str]) -> DataFrame:
+def with_features(trees: DataFrame, features: Sequence[str]) -> DataFrame:
     """Trees carrying their model's ordered feature list, so scoring needs no join to the index."""
     return trees.withColumn("features", F.array(*[F.lit(f) for f in features]))
 
 
-def _index(trees: DataFrame, variant: str, features: Sequence[str], uses_lag: bool) -> DataFrame:
+def model_index(trees: DataFrame, variant: str, features: Sequence[str], uses_lag: bool) -> DataFrame:
     per_station = trees.groupBy("station_id").agg(F.max("train_rows").alias("train_rows"))
     return per_station.select(
         "station_id",
@@ -155,10 +155,10 @@ def fit_baseline(
     if frame is None:
         frame = chronological_split(complete_frame(spark, source, stations))
     features = numeric_features(frame)
-    train = _eligible(frame.where(F.col("is_train")), MIN_TRAIN_ROWS)
-    trees = _with_features(fit_grouped(train, features, LABEL, TREES, SEED), features)
+    train = eligible(frame.where(F.col("is_train")), MIN_TRAIN_ROWS)
+    trees = with_features(fit_grouped(train, features, LABEL, TREES, SEED), features)
     store = store or model_store(spark, source, stations)
-    return store.save(BASELINE, trees, lambda saved: _index(saved, BASELINE, features, False))
+    return store.save(BASELINE, trees, lambda saved: model_index(saved, BASELINE, features, False))
 
 
 def baseline_models(
@@ -188,13 +188,13 @@ def fit_lagged(spark: SparkSession, source: str, stations: Sequence[str] | None
     lagged = lag_training_frame(spark, source, stations).join(
         base_index.select("station_id"), "station_id", "left_semi"
     )
-    eligible = _eligible(lagged, MIN_LAG_ROWS).where(F.col("is_train"))
+    eligible = eligible(lagged, MIN_LAG_ROWS).where(F.col("is_train"))
     saved = base_index.select(F.explode("features").alias("f")).distinct().collect()
     baseline_features = [f for f in FEATURES if f in {r.f for r in saved}]
     features = lag_features_for(spark, source, baseline_features)
-    trees = _with_features(fit_grouped(eligible, features, LABEL, TREES, SEED), features)
+    trees = with_features(fit_grouped(eligible, features, LABEL, TREES, SEED), features)
     store = model_store(spark, source, stations)
-    return store.save(LAGGED, trees, lambda saved: _index(saved, LAGGED, features, True))
+    return store.save(LAGGED, trees, lambda saved: model_index(saved, LAGGED, features, True))
 
 
 def lag_models(spark: SparkSession, source: str, stations: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -490,7 +490,7 @@ def lag_report(spark: SparkSession, source: str) -> DataFrame:
     """Baseline against lag model per comparable station: holdout and last-14-dates errors."""
     frame = _split_frame(spark, source)
     base = baseline_models(spark, source)
-    comparable = _eligible(frame.where(F.col("is_train")), MIN_COMPARE_ROWS).select("station_id").distinct()
+    comparable = eligible(frame.where(F.col("is_train")), MIN_COMPARE_ROWS).select("station_id").distinct()
     frame = frame.join(comparable, "station_id", "left_semi").join(base[0].select("station_id"), "station_id", "left_semi")
     b = backtest(frame, base).select(
         "station_id",

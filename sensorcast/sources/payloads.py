@@ -156,13 +156,18 @@ def pair_hours(hours: DataFrame) -> DataFrame:
     )
 
 
+def written_time(body: Column) -> Column:
+    """The time of a live reading as written, without zone; null if it is none."""
+    stamp = F.get_json_object(body, "$.data.time.s")
+    return F.when(
+        stamp.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), stamp.try_cast("timestamp_ntz")
+    )
+
+
 def current_readings(payloads: DataFrame) -> DataFrame:
     """Live readings: one dated PM2.5 value per usable current-feed response."""
     rows = payloads.where((F.col("feed") == "current") & has_reading(F.col("body")))
-    stamp = F.get_json_object(F.col("body"), "$.data.time.s")
-    reading_time = F.when(
-        stamp.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), stamp.try_cast("timestamp_ntz")
-    )
+    reading_time = written_time(F.col("body"))
     value = F.get_json_object(F.col("body"), "$.data.iaqi.pm25.v").try_cast("double")
     decoded = rows.select(
         "payload_id",

@@ -15,6 +15,7 @@ with the same rows, so a restart neither loses nor double-counts input.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,12 +71,24 @@ def ingest_stream(
         finally:
             rows.unpersist()
 
+    process_files(spark, landing, root, upsert, file_pattern, files_per_trigger)
+
+
+def process_files(
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    apply: Callable[[DataFrame, int], None],
+    file_pattern: str = "*.parquet",
+    files_per_trigger: int | None = None,
+) -> None:
+    """Give every payload file under ``landing`` that ``root`` has not seen to ``apply``, in batches, then stop."""
     reader = spark.readStream.schema(PAYLOADS).option("pathGlobFilter", file_pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (
         reader.parquet(landing)
-        .writeStream.foreachBatch(upsert)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
         .trigger(availableNow=True)
         .start()
