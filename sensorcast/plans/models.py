@@ -188,11 +188,11 @@ def fit_lagged(spark: SparkSession, source: str, stations: Sequence[str] | None
     lagged = lag_training_frame(spark, source, stations).join(
         base_index.select("station_id"), "station_id", "left_semi"
     )
-    eligible = eligible(lagged, MIN_LAG_ROWS).where(F.col("is_train"))
+    train = eligible(lagged, MIN_LAG_ROWS).where(F.col("is_train"))
     saved = base_index.select(F.explode("features").alias("f")).distinct().collect()
     baseline_features = [f for f in FEATURES if f in {r.f for r in saved}]
     features = lag_features_for(spark, source, baseline_features)
-    trees = with_features(fit_grouped(eligible, features, LABEL, TREES, SEED), features)
+    trees = with_features(fit_grouped(train, features, LABEL, TREES, SEED), features)
     store = model_store(spark, source, stations)
     return store.save(LAGGED, trees, lambda saved: model_index(saved, LAGGED, features, True))
 
