@@ -97,11 +97,12 @@ def _in_order(docs: DataFrame) -> DataFrame:
     place = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col("rank"))) if bounds else F.lit(0)
     tops = ids.groupBy(place.alias("part")).agg(F.max("rank").alias("top")).orderBy("part").collect()
     # The next document after a range is the highest of the range below; after the lowest comes the very first.
-    lends = F.array().cast("array<int>")
-    for below, above in zip(tops, [*tops[1:], *tops[:1]]):
-        lends = F.when(F.col("rank") == below.top, F.array(F.lit(above.part))).otherwise(lends)
-    rows = docs.select(F.col("doc_id").cast("long"), "text", rank.alias("rank"))
-    rows = rows.select("*", F.posexplode(F.concat(F.array(place), lends)).alias("borrowed", "part"))
+    lent = [(below.top, above.part) for below, above in zip(tops, [*tops[1:], *tops[:1]])]
+    # One row for each range, so its size is bounded by the number of partitions.
+    borrowers = F.broadcast(docs.sparkSession.createDataFrame(lent, "top long, borrower int"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", rank.alias("rank")).join(borrowers, F.col("rank") == F.col("top"), "left")
+    places = F.filter(F.array(place, "borrower"), lambda part: part.isNotNull())
+    rows = rows.select("doc_id", "text", "rank", F.posexplode(places).alias("borrowed", "part"))
     order = ["part", "borrowed", F.desc("rank"), "text"]
     return rows.repartitionById(parts, "part").sortWithinPartitions(*order).select("doc_id", "text", "borrowed")
 

@@ -40,3 +40,15 @@ def test_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c"), (None, None)], "doc_id long, text string")
     assert fingerprints_after_edit(docs).count() == 4
     assert fingerprints_after_edit(docs.limit(0)).count() == 0
+
+
+def test_many_partitions(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat('word', id % 7) as text")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1200)
+    try:
+        rows = fingerprints_after_edit(docs).where("doc_id % 1000 = 0").select("doc_id", "edited_sha256").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    edited = {k * 1000: f"word{k * 1000 % 7}"[:4] + f"word{(k * 1000 - 1) % 7}"[:1] for k in range(9)}
+    assert {r.doc_id: r.edited_sha256 for r in rows} == {k: hashlib.sha256(t.encode()).hexdigest() for k, t in edited.items()}
