@@ -36,21 +36,23 @@ from sensorcast.session import read_table
 BLOCK_DISTINCT = 400_000
 BLOCK_WORDS = 8_000_000
 #: Bytes of text for which there is one part of the word table.
-PART_BYTES = 64 << 20
+PART_BYTES = 16 << 20
+#: The most frequent words of a block get the least numbers, which compress well.
+COMMON = 4096
 
 #: Rows of documents come after all answers for their block.
 _LAST = 2**62
-_ROW = "block long, part long, words binary, doc_id array<long>, n_words array<long>, places binary"
-_NAMES = ["block", "part", "words", "doc_id", "n_words", "places"]
+_ROW = "block long, part long, words binary, doc_id array<long>, n_words array<long>, numbers binary, common binary"
+_NAMES = ["block", "part", "words", "doc_id", "n_words", "numbers", "common"]
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """32-bit integers, compressed with all their lowest bytes first."""
-    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _packed(values: np.ndarray, width: int = 1) -> bytes:
+    """32-bit integers, compressed with the lowest ``width`` bytes of all first."""
+    return zstandard.compress(values.astype("<u4").view(f"<u{width}").reshape(-1, 4 // width).T.tobytes(), 3)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _unpacked(data: bytes, width: int = 1) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), f"<u{width}").reshape(4 // width, -1).T).view("<u4").ravel()
 
 
 class _Places(dict):
@@ -68,16 +70,21 @@ def _number_words(parts: int, distinct: int) -> Callable:
         block, places, held, n_words = TaskContext.get().partitionId() << 32, _Places(), [], 0
 
         def done() -> Iterator[pa.RecordBatch]:
-            words = np.array(list(places), object)
+            words = sorted(places)
             part = np.fromiter((xxhash.xxh3_64_intdigest(w) % parts for w in words), np.int64, len(words))
             order = np.argsort(part, kind="stable")
-            number = np.empty(len(words), np.uint32)
-            number[order] = np.arange(len(words))
+            at = np.empty(len(words), np.int64)
+            at[np.fromiter(map(places.get, words), np.int64, len(words))[order]] = np.arange(len(words))
+            times = np.bincount(np.concatenate([seen for _, _, seen in held]), minlength=len(words))
+            common = np.argsort(-times, kind="stable")[:COMMON]
+            number = at + COMMON
+            number[common] = np.arange(len(common))
             cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-            groups = np.split(words[order], cuts[1:]) if len(words) else []
-            of_part = [(block, int(part[order[c]]), zstandard.compress(b"\n".join(g), 1), None, None, None) for c, g in zip(cuts, groups)]
-            for row in [*of_part, *((block, _LAST, None, ids, n, _packed(number[at])) for ids, n, at in held)]:
-                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, _KINDS)], names=_NAMES)
+            for start, end in zip(cuts, [*cuts[1:], len(words)]):
+                own = zstandard.compress(b"\n".join(words[k] for k in order[start:end]), 6)
+                yield _row(block, int(part[order[start]]), own)
+            for ids, n, seen in held:
+                yield _row(block, _LAST, None, ids, n, _packed(number[seen]), _packed(at[common]))
 
         for batch in slices(batches, "text", 4 << 20):
             # Special tokens are told by their case, so texts that may hold one keep it.
@@ -95,7 +102,12 @@ def _number_words(parts: int, distinct: int) -> Callable:
     return blocks
 
 
-_KINDS = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
+_KINDS = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
+
+
+def _row(*values) -> pa.RecordBatch:
+    values = (*values, *[None] * (len(_KINDS) - len(values)))
+    return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, _KINDS)], names=_NAMES)
 
 
 def _encoder(tokenizer: str | None) -> WordEncoder:
@@ -111,7 +123,7 @@ def _encode_words(tokenizer: str | None) -> Callable:
             for block, part, words in zip(*(batch.column(c).to_pylist() for c in _NAMES[:3])):
                 found = encoder.encode(zstandard.decompress(words).split(b"\n"))
                 n = _packed(np.fromiter(map(len, found), np.uint32, len(found)) // 4)
-                ids = _packed(np.frombuffer(b"".join(found), "<u4"))
+                ids = _packed(np.frombuffer(b"".join(found), "<u4"), 2)
                 yield pa.RecordBatch.from_pydict({"block": [block], "part": [part], "n": [n], "ids": [ids]})
 
     return encode
@@ -137,17 +149,19 @@ def _join_words(tokenizer: str | None, decode: bool) -> Callable:
         now, answers, n, start, flat = None, [], None, None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                block, part, *row = (batch.column(c)[i].as_py() for c in ("block", "part", "n", "ids", "doc_id", "n_words", "places"))
+                block, part, *row = (batch.column(c)[i].as_py() for c in ("block", "part", "n", "ids", "doc_id", "n_words", "numbers", "common"))
                 if block != now:
                     now, answers, n = block, [], None
                 if part < _LAST:
-                    answers.append((_unpacked(row[0]), _unpacked(row[1])))
+                    answers.append((_unpacked(row[0]), _unpacked(row[1], 2)))
                     continue
                 if n is None:
                     n, flat = (np.concatenate([a[k] for a in answers] or [np.zeros(0, np.uint32)]) for k in (0, 1))
                     n, answers = n.astype(np.int64), []
                     start = np.cumsum(n) - n
-                places = _unpacked(row[4])
+                # Where each number's answer lies.
+                places = _unpacked(row[4]).astype(np.int64) - COMMON
+                places[places < 0] = _unpacked(row[5])[places[places < 0] + COMMON]
                 size = n[places]
                 before = np.concatenate([[0], np.cumsum(size)])
                 ids = flat[np.repeat(start[places] - before[:-1], size) + np.arange(before[-1])]
