@@ -65,21 +65,23 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
     return np.unique(value)
 
 
+SKETCH_ROW = "n_shingles long, set_key binary, sketch array<long>"
+
+
+def sketched(sets: list[np.ndarray]) -> dict[str, pa.Array]:
+    """The columns of ``SKETCH_ROW`` for some shingle sets."""
+    return {
+        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+        "set_key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+        "sketch": pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
+    }
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 8 << 20):
         sets = [shingle_set(hashes.of(spaced_words(t))) for t in utf8(batch.column("text"))]
-        others = [c for c in batch.schema.names if c not in ("doc_id", "text")]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                *map(batch.column, others),
-            ],
-            names=["doc_id", "n_shingles", "set_key", "sketch", *others],
-        )
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **sketched(sets)})
 
 
 def _neighbourhoods(classes: DataFrame, percent: int) -> DataFrame:
@@ -177,20 +179,20 @@ def _links(docs: DataFrame, near: DataFrame, percent: int) -> DataFrame:
     return texts.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_search(percent), "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, rows: DataFrame | None = None) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, sketches: DataFrame | None = None) -> DataFrame:
     """One row for each document: doc_id, n_shingles, component_id, kept.
 
     Documents with a similarity of at least ``percent`` / 100 are linked.
     ``component_id`` is the least doc_id that links reach. Null and empty texts
     have no shingles and link with nothing. Rows that repeat an id share its
     group; rows with a null id are grouped by equal sets only.
-    ``rows`` may give the same documents with more columns, which the result then has too.
+    ``sketches`` may give a stored table of the same documents with the columns of
+    ``SKETCH_ROW``; the result then has its other columns too.
     """
-    rows = docs.select("doc_id", "text") if rows is None else rows
-    others = [c for c in rows.columns if c not in ("doc_id", "text")]
-    texts = rows.select(F.col("doc_id").cast("long"), "text", *others)
-    schema = ", ".join(["doc_id long, n_shingles long, set_key binary, sketch array<long>", *(f"`{c}` {kind}" for c, kind in rows.select(others).dtypes)])
-    sketches = store(texts.mapInArrow(_sketches, schema), "sketches")
+    if sketches is None:
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        sketches = store(texts.mapInArrow(_sketches, f"doc_id long, {SKETCH_ROW}"), "sketches")
+    others = [c for c in sketches.columns if c not in ("doc_id", "n_shingles", "set_key", "sketch")]
     classes = store(
         sketches.where("set_key is not null")
         .groupBy("set_key", "n_shingles")

@@ -12,19 +12,25 @@ so a source or cluster with a third of all rows is spread over all of them.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm.near_duplicates import near_duplicate_groups
-from sensorcast.llm.unigram_counts import count_tokens
+from sensorcast.llm.near_duplicates import SKETCH_ROW, near_duplicate_groups, shingle_set, sketched
+from sensorcast.llm.stored import store
+from sensorcast.llm.unigram_counts import count_tokens, piece_counter, vocabulary_path
+from sensorcast.llm.words import slices, utf8
 from sensorcast.session import read_table
 
 LENGTH = 4096
 SHARD = 4096
+#: Distinct words that a task remembers before it starts anew; bounds memory, never results.
+DISTINCT = 500_000
 
 
 class Piece(NamedTuple):
@@ -115,11 +121,38 @@ def pack_documents(docs: DataFrame, length: int = LENGTH, cluster: str | None =
     return _packed(docs, count_tokens(docs.select("doc_id", "text", _source(docs), twin.alias("cluster"))), length)
 
 
-def pack_copies_apart(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """As ``pack_documents``, with each group of near duplicates as a cluster."""
-    texts = docs.select("doc_id", "text", F.col("text").alias("whole"), _source(docs), F.xxhash64("text").cast("string").alias("equal"))
-    counted = count_tokens(texts).select("doc_id", F.col("whole").alias("text"), "source", "equal", "n_tokens")
-    grouped = near_duplicate_groups(docs, rows=counted)
+def _measure(model: str | None) -> Callable:
+    """Tokens and shingle sketch of each text, from one pass over its words.
+
+    Each distinct word is hashed and its tokens are counted once. Tokens never
+    join across white space, so a text has those of its words.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = piece_counter(model or vocabulary_path())
+        places, hashes, tokens = {}, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in slices(batches, "text", 4 << 20):
+            if len(places) > DISTINCT:
+                places, hashes, tokens = {}, hashes[:0], tokens[:0]
+            split = [text.split() if text else [] for text in utf8(batch.column("text"))]
+            new = list(set().union(*split).difference(places))
+            places.update(zip(new, range(len(places), len(places) + len(new))))
+            hashes = np.append(hashes, np.fromiter((xxhash.xxh3_64_intdigest(w.lower()) for w in new), np.uint64, len(new)))
+            tokens = np.append(tokens, np.fromiter((counter.text(w.decode())[0] for w in new), np.int64, len(new)))
+            counter.known.clear()
+            at = [np.fromiter(map(places.__getitem__, words), np.int64, len(words)) for words in split]
+            columns = {"n_tokens": pa.array([int(tokens[k].sum()) for k in at], pa.int64()), **sketched([shingle_set(hashes[k]) for k in at])}
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("doc_id", "source", "equal")} | columns)
+
+    return measure
+
+
+def pack_copies_apart(docs: DataFrame, length: int = LENGTH, model: str | None = None) -> DataFrame:
+    """As ``pack_documents``, with each group of near duplicates as a cluster. ``model`` is as for ``count_tokens``."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text", _source(docs), F.xxhash64("text").cast("string").alias("equal"))
+    columns = f"doc_id long, source string, equal string, n_tokens long, {SKETCH_ROW}"
+    measured = store(texts.mapInArrow(_measure(model), columns), "measured-texts")
+    grouped = near_duplicate_groups(docs, sketches=measured)
     # Texts without words and rows without an id may have no group; equal ones among them still form a cluster.
     group = F.when(F.col("n_shingles") > 0, F.col("component_id").cast("string"))
     return _packed(docs, grouped.withColumn("cluster", F.coalesce(group, F.concat(F.lit("="), "equal"))), length)

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 from sensorcast.llm.packing import pack, pack_copies_apart, pack_documents
+from sensorcast.llm.unigram_counts import count_tokens
 
 
 def plain_best_fit(lengths: list[int], sources: list, clusters: list, length: int) -> list[tuple[int, int]]:
@@ -73,6 +74,18 @@ def test_near_copies_lie_in_different_sequences(spark):
     assert all(len({0, 1, 2, 3, None} & {*ids}) <= 1 and not {4, 5} <= {*ids} for ids in held.values())
 
 
+def test_token_counts_equal_those_of_whole_texts(spark):
+    rng = random.Random(9)
+    texts = ["a\x1cb c\x85d e", "İstanbul  ÉCOLE", "x" * 50_000, " ".join(str(rng.randrange(10**7)) for _ in range(200_000)), None]
+    texts += ["".join(rng.choices("abcZ .,'\u3000é日\n", k=50)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {r.doc_id: r.n_tokens + 1 for r in count_tokens(docs).collect()}
+    packed = defaultdict(int)
+    for p in pack_copies_apart(docs).collect():
+        packed[p.doc_id] += p.n_tokens
+    assert packed == whole
+
+
 def test_no_source_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, None)], "doc_id long, text string")
     assert pack_documents(docs).count() == 2
