@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorcast.llm.stored import store
+from sensorcast.operators.joins import hot_key_join
+
+#: Tasks that the links of one node are spread over.
+SALTS = 16
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -14,7 +18,8 @@ def components(links: DataFrame) -> DataFrame:
     Each round points every node at the least of its neighbours and then at that
     node's own target (large star, small star), so the rounds grow with the
     logarithm of the longest chain. A node with many links is never gathered:
-    its minimum is combined within tasks before the shuffle.
+    its minimum is combined within tasks before the shuffle, and the join that
+    tells the links of a node their minimum spreads them over several tasks.
     """
     now = store(_stars(links.where("a <> b")), "links")
     before = None
@@ -27,8 +32,8 @@ def components(links: DataFrame) -> DataFrame:
 def _stars(links: DataFrame) -> DataFrame:
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
-    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    large = hot_key_join(both.where("b > a"), least, ["a"], "b", salts=SALTS).select(F.col("b").alias("a"), F.col("m").alias("b"))
     large = large.unionByName(least.where("m < a").select("a", F.col("m").alias("b"))).distinct()
     target = large.groupBy("a").agg(F.min("b").alias("m"))
-    small_star = large.join(target, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    small_star = hot_key_join(large, target, ["a"], "b", salts=SALTS).where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return small_star.unionByName(target.select("a", F.col("m").alias("b"))).distinct()

@@ -126,7 +126,7 @@ def _suffixes(span: int) -> Callable:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 16 << 20):
             parts, of = [], []
             for i, text in enumerate(utf8(batch.column("text"))):
                 for start, piece in _pieces(np.frombuffer(text or b"", np.uint8), span):

@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm.words import CACHED_WORDS, slices
+from sensorcast.llm.words import HASHED_WORDS, slices
 from sensorcast.session import read_table
 
 MARK = "▁"
@@ -93,7 +93,7 @@ class PieceCounter:
 
     def word(self, word: str) -> tuple[int, float]:
         if word not in self.known:
-            if len(self.known) >= CACHED_WORDS:
+            if len(self.known) >= HASHED_WORDS:
                 self.known.clear()
             stem = word.rstrip(self.apart)
             if stem != word and stem[-1:].isalpha():
@@ -134,6 +134,8 @@ def _count(model: str | None) -> Callable:
                 [*map(batch.column, others), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.float64())],
                 names=[*others, "n_tokens", "score"],
             )
+        # The process and its counter outlive the task; the words it met need not.
+        counter.known.clear()
 
     return count
 

@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-#: Words kept in one task's hash table before it starts anew; bounds memory, never results.
+#: Words kept in one task's table before it starts anew; bounds memory, never results.
 CACHED_WORDS = 1_000_000
+#: The same for tables whose values are cheap to compute again.
+HASHED_WORDS = 300_000
 
 #: Maps A-Z to a-z and every other ASCII character that is no letter or digit to a space.
 PLAIN = bytes(
@@ -36,7 +38,7 @@ class WordHashes(dict):
     """64-bit hash of each word, remembered between texts."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= HASHED_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -51,7 +53,7 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes | None]:
     return column.cast(kind).to_pylist()
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of ``column`` or a single row."""
     for batch in batches:
         if batch.num_rows <= 1 or batch.column(column).nbytes <= limit:
