@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from sensorcast.plans.models import ModelStore
+from sensorcast.plans.models import ModelStore, write_predictions
 from sensorcast.session import recorded, stored_columns
 from sensorcast.sources.stores import FeatureTable
 
@@ -50,3 +50,12 @@ def test_first_settings_are_kept(spark, tmp_path):
 def test_columns_come_from_the_files(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "weather_daily_store.parquet"))
     assert stored_columns(spark, str(tmp_path), "weather_daily_store") == ["id"]
+
+
+def test_predictions_of_an_earlier_run_stay_readable(spark, tmp_path):
+    columns = "date date, pm2_5_pred double, pm2_5_true double, city string, station_id string"
+    rows = [(dt.date(2026, 1, d), float(d), None, "C", s) for d in (2, 1) for s in ("a", "b")]
+    first = write_predictions(spark.createDataFrame(rows, columns), str(tmp_path))
+    second = write_predictions(spark.createDataFrame(rows[:2], columns), str(tmp_path))
+    assert sorted(map(tuple, first.select("date", "pm2_5_pred", "pm2_5_true", "city", "station_id").collect())) == sorted(rows)
+    assert second.count() == 2
