@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sensorcast.operators import forest as FR
+from sensorcast.operators.series import chronological_split
 
 
 def _brute_tree(X, y, w, idx):
@@ -80,3 +82,27 @@ def test_forest_beats_the_mean_on_a_learnable_signal():
     mae = np.abs(FR.predict_forest(forest, X[96:]) - y[96:]).mean()
     base = np.abs(y[:96].mean() - y[96:]).mean()
     assert mae < 0.5 * base
+
+
+def test_equal_labels_make_a_single_leaf():
+    X = np.arange(12.0).reshape(6, 2)
+    y = np.array([5.0, 5.0, 5.0, 5.0, 5.0, 9.0])
+    counts = np.array([[2, 1, 1, 1, 1, 0], [1, 1, 1, 1, 1, 1.0]])
+    leaf, tree = FR.grow_trees(X, y, counts)
+    assert leaf["feature"].tolist() == [-1] and leaf["value"].tolist() == [5.0]
+    assert tree["feature"].tolist() == [0, -1, -1] and tree["value"][1:].tolist() == [5.0, 9.0]
+
+
+def test_fits_spread_over_tasks_after_a_split_by_station(spark):
+    # As many partitions as on a cluster, so that the split deals rows as the fit would.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    day = F.date_add(F.lit("2026-01-01").cast("date"), (F.col("id") % 12).cast("int"))
+    rows = spark.range(40 * 12).select(
+        F.concat(F.lit("st-"), F.floor(F.col("id") / 12)).alias("station_id"), F.lit("c").alias("city"), day.alias("date"), F.col("id").cast("double").alias("x"), F.sqrt("id").alias("pm2_5")
+    )
+    trees = FR.fit_grouped(chronological_split(rows).where("is_train"), ["x"], "pm2_5", trees=2)
+    tasks = trees.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("station_id").alias("stations")).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(t.stations for t in tasks) == 40
+    assert len(tasks) > 8
