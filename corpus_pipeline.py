@@ -15,6 +15,9 @@ from sensorcast.llm import decontamination, near_duplicates, packing, quality, r
 from sensorcast.llm.stored import store
 from sensorcast.session import read_table
 
+#: Passages of at least so many bytes are cut where they repeat. Fifty words of running text take some 300.
+PASSAGE_BYTES = 256
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop documents that the quality model rejects. It learns from the labelled documents of the source."""
@@ -28,7 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut passages that still occur more than once; every document stays."""
-    return repeated_passages.without_repeats(docs)
+    return repeated_passages.without_repeats(docs, PASSAGE_BYTES)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -42,6 +42,17 @@ def test_decisions_of_stages_take_effect(spark, source):
     assert ids(stages["benchmark decontamination"](spark, made, source)) == [0, 1, 2, 3, 5, 6]
 
 
+def test_passages_of_some_fifty_words_are_cut(spark, source):
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choices("aeioulnrst", k=5)) for _ in range(n))
+    # Made up for the test: 55 words in 329 bytes, in two documents that share nothing else.
+    passage = words(55)
+    docs = spark.createDataFrame([(k, f"{words(90)} {passage} {words(90)}") for k in range(2)], "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, source).collect()
+    # The spaces around it repeat as well, so the words next to them join.
+    assert [len(r.text.split()) for r in cut] == [179, 179]
+
+
 def test_every_kept_document_is_packed(spark, source):
     packed = {r.doc_id for r in corpus_pipeline.run(spark, source).collect()}
     given = {r.doc_id for r in read_table(spark, source, "documents").collect()}
