@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sensorcast.operators import forest as FR
@@ -84,6 +85,15 @@ def test_forest_beats_the_mean_on_a_learnable_signal():
     assert mae < 0.5 * base
 
 
+def test_stored_rows_in_any_order_predict_as_the_grown_trees():
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(30, 3))
+    forest = FR.fit_forest(X, np.round(X[:, 0]), 20, 42, FR.station_key("s"))
+    rows = [{"tree": k, **{c: x.tolist() for c, x in tree.items()}} for k, tree in enumerate(forest)]
+    stored = pa.concat_tables([pa.Table.from_pylist(rows[10:][::-1]), pa.Table.from_pylist(rows[:10])])
+    np.testing.assert_array_equal(FR.Forest.stored(stored).predict(X), FR.predict_forest(forest, X))
+
+
 def test_equal_labels_make_a_single_leaf():
     X = np.arange(12.0).reshape(6, 2)
     y = np.array([5.0, 5.0, 5.0, 5.0, 5.0, 9.0])
