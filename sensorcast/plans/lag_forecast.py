@@ -40,7 +40,7 @@ def lag_forecast_recursive(spark: SparkSession, source: str, as_of: dt.date = DE
     days = first_days(scoring_window(spark, source, as_of), as_of)
     start = starting_lags(complete_frame(spark, source), as_of)
     rows = days.join(start.where(F.col("labels") == len(LAG_COLUMNS)), "station_id").join(index.select("station_id"), "station_id", "left_semi")
-    scored = score_stepwise(rows, trees, LAG_COLUMNS, ["station_id", "date", "step", "last_label"])
+    scored = score_stepwise(rows, trees, index, LAG_COLUMNS, ["station_id", "date", "step", "last_label"])
 
     counted = days.groupBy("station_id").agg(F.count("*").alias("forecast_days"))
     report = index.select("station_id").join(start.select("station_id", "labels"), "station_id", "left").join(counted, "station_id", "left")

@@ -116,3 +116,16 @@ def test_fits_spread_over_tasks_after_a_split_by_station(spark):
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sum(t.stations for t in tasks) == 40
     assert len(tasks) > 8
+
+
+def test_tasks_stay_as_small_on_a_larger_network(spark):
+    n = 2_000
+    rows = spark.range(n).select(F.concat(F.lit("st-"), "id").alias("station_id"), F.col("id").cast("double").alias("x"))
+    leaf = {"tree": "0", "feature": "array(-1)", "threshold": "array(0D)", "left": "array(-1)", "value": "array(x)", "features": "array('x')"}
+    trees = rows.select("station_id", *(F.expr(e).alias(c) for c, e in leaf.items()))
+    scored = FR.score_grouped(rows, trees, trees.select("station_id", "features"), ["station_id", "x"])
+    task = F.spark_partition_id().alias("task")
+    sizes = [r["count"] for r in scored.where("pm2_5_pred = x").groupBy(task).count().collect()]
+    assert sum(sizes) == n
+    assert max(sizes) < 2 * FR.FORESTS_PER_TASK
+    assert FR.group_partitions(rows, 100 * n) > 50 * FR.group_partitions(rows, n)
